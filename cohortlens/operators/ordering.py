@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -43,6 +45,11 @@ def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[Column
         .rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumns({f"_in_{k}": F.coalesce(F.sum(f"_w_{k}").over(inside), F.lit(0))
                                  for k in weights})
+    # Range bounds come from sampling, and a recomputed shuffle may sample other
+    # rows; both branches below must see one slice assignment, so it is written
+    # once to the reliable checkpoint folder.
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
     slices = ranged.groupBy(*group_cols, "_slice").agg(*[F.sum(f"_w_{k}").alias(f"_s_{k}") for k in weights])
     before_slice = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group_cols)

@@ -255,7 +255,7 @@ def range_binning(spark: SparkSession, base_dir: str) -> DataFrame:
 def bin_target_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     c = _ctx(spark, base_dir)
     rules = encode.read_bin_rules(c.table("bin_rules"))
-    rows = c.cutoff_rows.join(c.cohort, ID).filter(F.col(Y).isNotNull())
+    rows = c.cutoff_rows.drop(Y).join(c.cohort, ID).filter(F.col(Y).isNotNull())
     binned = encode.range_binning(rows, rules, [ID, Y])
     agg = binned.groupBy("rule_set", "bin").agg(F.count(F.lit(1)).alias("clients"),
                                                F.count_if(F.col(Y) == 1).alias("positives"))
@@ -267,7 +267,7 @@ def bin_target_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 def _snapshot_categories(c: PanelContext) -> DataFrame:
     """Cohort cutoff rows with Region and card product as the lookups give them, plus Target."""
     rows = c.card_fill(c.with_region(c.cutoff_rows)).rows
-    return rows.join(c.cohort, ID, "inner")
+    return rows.drop(Y).join(c.cohort, ID, "inner")
 
 
 def target_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
