@@ -414,3 +414,31 @@ def min_max_scale(spark: SparkSession, base_dir: str) -> DataFrame:
 def z_score(spark: SparkSession, base_dir: str) -> DataFrame:
     long = encode.long_features(cohort_matrix(spark, base_dir), [ID], matrix_features())
     return encode.z_score_apply(long, encode.z_score_fit(long)).select(ID, "feature", "z")
+
+
+# ---------------------------------------------------------------- corrections
+
+def _merge(spark: SparkSession, base_dir: str):
+    from ..sources import restatements
+    c = _ctx(spark, base_dir)
+    corrections = read_restatements(spark, base_dir)
+    return restatements.merge_restatements(spark, c.raw, corrections, None, SPEC)
+
+
+def read_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    from ..sources.restatements import RESTATEMENT_SCHEMA
+    return panel_source.read_table(spark, table_path(base_dir, "panel_restatements"), RESTATEMENT_SCHEMA,
+                                   "panel_restatements")
+
+
+def merge_panel_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the corrected panel; report the winning correction of every corrected cell."""
+    return _merge(spark, base_dir).winners
+
+
+def restatement_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What became of each correction: applied, superseded, or rejected with the reason."""
+    from ..sources import restatements
+    c = _ctx(spark, base_dir)
+    classified = restatements.classify(c.raw, read_restatements(spark, base_dir), SPEC)
+    return restatements.outcomes(classified, restatements.winners(classified, SPEC), SPEC)

@@ -132,6 +132,21 @@ class PanelSpec:
 
 DEFAULT_SPEC = PanelSpec()
 
+# Money measures of the analytical base table, in the order their statistics
+# take in it (the raw money columns, the monthly balance change, the card money
+# other than the limit). The order decides which correlated feature survives.
+ABT_MONETARY = [
+    "SavingAccount_Balance_FirstDate", "SavingAccount_Balance_LastDate", "SavingAccount_Balance_Average",
+    "SavingAccount_Salary_Payment_Amount", "SavingAccount_Transfer_In_Amount", "SavingAccount_ATM_Extraction_Amount",
+    "SavingAccount_Service_Payment_Amount", "SavingAccount_CreditCard_Payment_Amount",
+    "SavingAccount_Transfer_Out_Amount", "SavingAccount_DebitCard_Spend_Amount", "SavingAccount_Total_Amount",
+    "SavingAccount_Credits_Amounts", "SavingAccount_Debits_Amounts",
+    "SavingAccount_Balance_last_minus_first_date",
+    "CreditCard_Balance_ARG", "CreditCard_Balance_DOLLAR", "CreditCard_Total_Spending",
+    "CreditCard_Spending_1_Installment", "CreditCard_Spending_Installments", "CreditCard_Spending_CrossBoarder",
+    "CreditCard_Spending_Aut_Debits", "CreditCard_Revolving",
+]
+
 # Range rules of the raw panel: money that must not be negative, day counts
 # that cannot exceed a month.
 PANEL_RANGE_RULES = [
