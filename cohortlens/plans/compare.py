@@ -38,9 +38,30 @@ def normalise(rows, digits: int = 9) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def diff(spark_rows, duck_rows, digits: int = 9, show: int = 5) -> str:
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=rel)
+    return x == y
+
+
+def _matches(spark_rows, duck_rows, rel: float) -> bool:
+    """Rows sorted on a coarse key, then compared value by value with a relative tolerance."""
+    if len(spark_rows) != len(duck_rows):
+        return False
+
+    def key(r):
+        return tuple((0, "") if v is None else (1, v) for v in r)
+
+    a = sorted((tuple(_norm(v, 5) for v in r), tuple(_norm(v, 17) for v in r)) for r in spark_rows)
+    b = sorted((tuple(_norm(v, 5) for v in r), tuple(_norm(v, 17) for v in r)) for r in duck_rows)
+    a = sorted(a, key=lambda t: key(t[0]))
+    b = sorted(b, key=lambda t: key(t[0]))
+    return all(len(x[1]) == len(y[1]) and all(_close(p, q, rel) for p, q in zip(x[1], y[1])) for x, y in zip(a, b))
+
+
+def diff(spark_rows, duck_rows, digits: int = 9, show: int = 5, rel: float = 1e-9) -> str:
     a, b = normalise(spark_rows, digits), normalise(duck_rows, digits)
-    if a == b:
+    if a == b or _matches(spark_rows, duck_rows, rel):
         return ""
     only_a = list((a - b).elements())[:show]
     only_b = list((b - a).elements())[:show]

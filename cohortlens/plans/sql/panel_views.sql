@@ -2,29 +2,29 @@
 -- labelled cohort and its feature-month rows. NaN in double columns reads as NULL.
 WITH panel AS (
     SELECT * REPLACE (
-        CASE WHEN isnan("Target") THEN NULL ELSE "Target" END AS "Target",
-        CASE WHEN isnan(SavingAccount_Balance_FirstDate) THEN NULL ELSE SavingAccount_Balance_FirstDate END AS SavingAccount_Balance_FirstDate,
-        CASE WHEN isnan(SavingAccount_Balance_LastDate) THEN NULL ELSE SavingAccount_Balance_LastDate END AS SavingAccount_Balance_LastDate,
-        CASE WHEN isnan(SavingAccount_Balance_Average) THEN NULL ELSE SavingAccount_Balance_Average END AS SavingAccount_Balance_Average,
-        CASE WHEN isnan(SavingAccount_Salary_Payment_Amount) THEN NULL ELSE SavingAccount_Salary_Payment_Amount END AS SavingAccount_Salary_Payment_Amount,
-        CASE WHEN isnan(SavingAccount_Transfer_In_Amount) THEN NULL ELSE SavingAccount_Transfer_In_Amount END AS SavingAccount_Transfer_In_Amount,
-        CASE WHEN isnan(SavingAccount_ATM_Extraction_Amount) THEN NULL ELSE SavingAccount_ATM_Extraction_Amount END AS SavingAccount_ATM_Extraction_Amount,
-        CASE WHEN isnan(SavingAccount_Service_Payment_Amount) THEN NULL ELSE SavingAccount_Service_Payment_Amount END AS SavingAccount_Service_Payment_Amount,
-        CASE WHEN isnan(SavingAccount_CreditCard_Payment_Amount) THEN NULL ELSE SavingAccount_CreditCard_Payment_Amount END AS SavingAccount_CreditCard_Payment_Amount,
-        CASE WHEN isnan(SavingAccount_Transfer_Out_Amount) THEN NULL ELSE SavingAccount_Transfer_Out_Amount END AS SavingAccount_Transfer_Out_Amount,
-        CASE WHEN isnan(SavingAccount_DebitCard_Spend_Amount) THEN NULL ELSE SavingAccount_DebitCard_Spend_Amount END AS SavingAccount_DebitCard_Spend_Amount,
-        CASE WHEN isnan(SavingAccount_Total_Amount) THEN NULL ELSE SavingAccount_Total_Amount END AS SavingAccount_Total_Amount,
-        CASE WHEN isnan(SavingAccount_Credits_Amounts) THEN NULL ELSE SavingAccount_Credits_Amounts END AS SavingAccount_Credits_Amounts,
-        CASE WHEN isnan(SavingAccount_Debits_Amounts) THEN NULL ELSE SavingAccount_Debits_Amounts END AS SavingAccount_Debits_Amounts,
-        CASE WHEN isnan(CreditCard_Balance_ARG) THEN NULL ELSE CreditCard_Balance_ARG END AS CreditCard_Balance_ARG,
-        CASE WHEN isnan(CreditCard_Balance_DOLLAR) THEN NULL ELSE CreditCard_Balance_DOLLAR END AS CreditCard_Balance_DOLLAR,
-        CASE WHEN isnan(CreditCard_Total_Limit) THEN NULL ELSE CreditCard_Total_Limit END AS CreditCard_Total_Limit,
-        CASE WHEN isnan(CreditCard_Total_Spending) THEN NULL ELSE CreditCard_Total_Spending END AS CreditCard_Total_Spending,
-        CASE WHEN isnan(CreditCard_Revolving) THEN NULL ELSE CreditCard_Revolving END AS CreditCard_Revolving,
-        CASE WHEN isnan(CreditCard_Spending_1_Installment) THEN NULL ELSE CreditCard_Spending_1_Installment END AS CreditCard_Spending_1_Installment,
-        CASE WHEN isnan(CreditCard_Spending_Installments) THEN NULL ELSE CreditCard_Spending_Installments END AS CreditCard_Spending_Installments,
-        CASE WHEN isnan(CreditCard_Spending_CrossBoarder) THEN NULL ELSE CreditCard_Spending_CrossBoarder END AS CreditCard_Spending_CrossBoarder,
-        CASE WHEN isnan(CreditCard_Spending_Aut_Debits) THEN NULL ELSE CreditCard_Spending_Aut_Debits END AS CreditCard_Spending_Aut_Debits
+        CASE WHEN (isnan("Target") OR CAST("Target" AS VARCHAR) ILIKE '%nan') THEN NULL ELSE "Target" END AS "Target",
+        CASE WHEN (isnan(SavingAccount_Balance_FirstDate) OR CAST(SavingAccount_Balance_FirstDate AS VARCHAR) ILIKE '%nan') THEN NULL ELSE SavingAccount_Balance_FirstDate END AS SavingAccount_Balance_FirstDate,
+        CASE WHEN (isnan(SavingAccount_Balance_LastDate) OR CAST(SavingAccount_Balance_LastDate AS VARCHAR) ILIKE '%nan') THEN NULL ELSE SavingAccount_Balance_LastDate END AS SavingAccount_Balance_LastDate,
+        CASE WHEN (isnan(SavingAccount_Balance_Average) OR CAST(SavingAccount_Balance_Average AS VARCHAR) ILIKE '%nan') THEN NULL ELSE SavingAccount_Balance_Average END AS SavingAccount_Balance_Average,
+        CASE WHEN (isnan(SavingAccount_Salary_Payment_Amount) OR CAST(SavingAccount_Salary_Payment_Amount AS VARCHAR) ILIKE '%nan') THEN NULL ELSE SavingAccount_Salary_Payment_Amount END AS SavingAccount_Salary_Payment_Amount,
+        CASE WHEN (isnan(SavingAccount_Transfer_In_Amount) OR CAST(SavingAccount_Transfer_In_Amount AS VARCHAR) ILIKE '%nan') THEN NULL ELSE SavingAccount_Transfer_In_Amount END AS SavingAccount_Transfer_In_Amount,
+        CASE WHEN (isnan(SavingAccount_ATM_Extraction_Amount) OR CAST(SavingAccount_ATM_Extraction_Amount AS VARCHAR) ILIKE '%nan') THEN NULL ELSE SavingAccount_ATM_Extraction_Amount END AS SavingAccount_ATM_Extraction_Amount,
+        CASE WHEN (isnan(SavingAccount_Service_Payment_Amount) OR CAST(SavingAccount_Service_Payment_Amount AS VARCHAR) ILIKE '%nan') THEN NULL ELSE SavingAccount_Service_Payment_Amount END AS SavingAccount_Service_Payment_Amount,
+        CASE WHEN (isnan(SavingAccount_CreditCard_Payment_Amount) OR CAST(SavingAccount_CreditCard_Payment_Amount AS VARCHAR) ILIKE '%nan') THEN NULL ELSE SavingAccount_CreditCard_Payment_Amount END AS SavingAccount_CreditCard_Payment_Amount,
+        CASE WHEN (isnan(SavingAccount_Transfer_Out_Amount) OR CAST(SavingAccount_Transfer_Out_Amount AS VARCHAR) ILIKE '%nan') THEN NULL ELSE SavingAccount_Transfer_Out_Amount END AS SavingAccount_Transfer_Out_Amount,
+        CASE WHEN (isnan(SavingAccount_DebitCard_Spend_Amount) OR CAST(SavingAccount_DebitCard_Spend_Amount AS VARCHAR) ILIKE '%nan') THEN NULL ELSE SavingAccount_DebitCard_Spend_Amount END AS SavingAccount_DebitCard_Spend_Amount,
+        CASE WHEN (isnan(SavingAccount_Total_Amount) OR CAST(SavingAccount_Total_Amount AS VARCHAR) ILIKE '%nan') THEN NULL ELSE SavingAccount_Total_Amount END AS SavingAccount_Total_Amount,
+        CASE WHEN (isnan(SavingAccount_Credits_Amounts) OR CAST(SavingAccount_Credits_Amounts AS VARCHAR) ILIKE '%nan') THEN NULL ELSE SavingAccount_Credits_Amounts END AS SavingAccount_Credits_Amounts,
+        CASE WHEN (isnan(SavingAccount_Debits_Amounts) OR CAST(SavingAccount_Debits_Amounts AS VARCHAR) ILIKE '%nan') THEN NULL ELSE SavingAccount_Debits_Amounts END AS SavingAccount_Debits_Amounts,
+        CASE WHEN (isnan(CreditCard_Balance_ARG) OR CAST(CreditCard_Balance_ARG AS VARCHAR) ILIKE '%nan') THEN NULL ELSE CreditCard_Balance_ARG END AS CreditCard_Balance_ARG,
+        CASE WHEN (isnan(CreditCard_Balance_DOLLAR) OR CAST(CreditCard_Balance_DOLLAR AS VARCHAR) ILIKE '%nan') THEN NULL ELSE CreditCard_Balance_DOLLAR END AS CreditCard_Balance_DOLLAR,
+        CASE WHEN (isnan(CreditCard_Total_Limit) OR CAST(CreditCard_Total_Limit AS VARCHAR) ILIKE '%nan') THEN NULL ELSE CreditCard_Total_Limit END AS CreditCard_Total_Limit,
+        CASE WHEN (isnan(CreditCard_Total_Spending) OR CAST(CreditCard_Total_Spending AS VARCHAR) ILIKE '%nan') THEN NULL ELSE CreditCard_Total_Spending END AS CreditCard_Total_Spending,
+        CASE WHEN (isnan(CreditCard_Revolving) OR CAST(CreditCard_Revolving AS VARCHAR) ILIKE '%nan') THEN NULL ELSE CreditCard_Revolving END AS CreditCard_Revolving,
+        CASE WHEN (isnan(CreditCard_Spending_1_Installment) OR CAST(CreditCard_Spending_1_Installment AS VARCHAR) ILIKE '%nan') THEN NULL ELSE CreditCard_Spending_1_Installment END AS CreditCard_Spending_1_Installment,
+        CASE WHEN (isnan(CreditCard_Spending_Installments) OR CAST(CreditCard_Spending_Installments AS VARCHAR) ILIKE '%nan') THEN NULL ELSE CreditCard_Spending_Installments END AS CreditCard_Spending_Installments,
+        CASE WHEN (isnan(CreditCard_Spending_CrossBoarder) OR CAST(CreditCard_Spending_CrossBoarder AS VARCHAR) ILIKE '%nan') THEN NULL ELSE CreditCard_Spending_CrossBoarder END AS CreditCard_Spending_CrossBoarder,
+        CASE WHEN (isnan(CreditCard_Spending_Aut_Debits) OR CAST(CreditCard_Spending_Aut_Debits AS VARCHAR) ILIKE '%nan') THEN NULL ELSE CreditCard_Spending_Aut_Debits END AS CreditCard_Spending_Aut_Debits
     )
     FROM client_months
     WHERE regexp_full_match("Month", '[0-9]{4}-[0-9]{2}-[0-9]{2}')
