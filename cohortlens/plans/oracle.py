@@ -11,7 +11,8 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-VIEW_FILES = {"panel_views", "score_views", "entity_views", "raw_numeric_views", "restatement_views", "matrix_views"}
+VIEW_FILES = {"panel_views", "score_views", "entity_views", "raw_numeric_views", "restatement_views", "matrix_views", "snapshot_views",
+              "binning_views", "binning_all_rows", "binning_cutoff_rows"}
 
 
 def _compose(name: str) -> str:

@@ -1,0 +1 @@
+, binning_input AS (SELECT * FROM client_months)
