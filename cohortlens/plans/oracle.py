@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
 
 Each ``sql/<query>.sql`` file is one query over views named like the input
-tables. A first line ``-- uses: <views>`` prepends the shared view file
-(``panel_views.sql`` or ``score_views.sql``), which ends in an open WITH list;
+tables. A first line ``-- uses: <views>`` prepends the shared view files
+from ``sql/views`` (the first opens a WITH list, the others extend it);
 such a query continues it with ``, name AS (...)`` or a final SELECT.
 """
 
@@ -11,8 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-VIEW_FILES = {"panel_views", "score_views", "entity_views", "raw_numeric_views", "restatement_views", "matrix_views", "snapshot_views",
-              "binning_views", "binning_all_rows", "binning_cutoff_rows"}
+VIEW_DIR = SQL_DIR / "views"
 
 
 def _compose(name: str) -> str:
@@ -20,10 +19,10 @@ def _compose(name: str) -> str:
     first = body.splitlines()[0] if body else ""
     if first.startswith("-- uses:"):
         views = [v.strip() for v in first.split(":", 1)[1].split(",")]
-        prelude = "\n".join((SQL_DIR / f"{v}.sql").read_text() for v in views)
+        prelude = "\n".join((VIEW_DIR / f"{v}.sql").read_text() for v in views)
         body = prelude + "\n" + "\n".join(body.splitlines()[1:])
     return body
 
 
 def reference_sql() -> dict[str, str]:
-    return {p.stem: _compose(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem not in VIEW_FILES}
+    return {p.stem: _compose(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))}
