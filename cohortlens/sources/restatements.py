@@ -53,8 +53,13 @@ def classify(panel: DataFrame, restatements: DataFrame, spec: PanelSpec = DEFAUL
     r = restatements.dropDuplicates(["restatement_id"])
     r = r.withColumn("_col", F.try_element_at(names, F.lower(F.trim(F.col("column_name")))))
     r = r.withColumn("_type", F.try_element_at(types, F.col("_col")))
-    keys = panel.select(spec.id_col, spec.month_col).distinct().withColumn("_has_row", F.lit(True))
-    r = r.join(keys, [spec.id_col, spec.month_col], "left")
+    # Only panel keys that some correction names are looked up, so the distinct
+    # runs over the matched keys rather than the whole panel.
+    key = [spec.id_col, spec.month_col]
+    wanted = r.select(*key).distinct()
+    keys = (panel.select(*key).join(wanted, key, "left_semi").distinct()
+            .withColumn("_has_row", F.lit(True)))
+    r = r.join(keys, key, "left")
     reason = (F.when(F.col("_col").isNull(), F.lit("unknown_column"))
               .when(F.col("_has_row").isNull(), F.lit("no_panel_row"))
               .when(~parses_as(F.col("new_value"), F.col("_type")), F.lit("unparsable_value")))

@@ -73,7 +73,7 @@ def ingest_panel_stream(spark: SparkSession, source_folder: str, paths: StreamPa
                         available_now: bool = True):
     """Upsert arriving extract files into the panel table keyed by (client, Month)."""
     stream = file_stream(spark, source_folder, list(spec.schema), glob, files_per_batch)
-    table = BucketedTable(spark, paths.table, [spec.id_col, spec.month_col])
+    table = BucketedTable(spark, paths.table, [spec.id_col, spec.month_col], lead=[spec.month_col])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("_problem", month_problem(spec))

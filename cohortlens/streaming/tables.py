@@ -36,8 +36,14 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
 
 
 class BucketedTable:
-    def __init__(self, spark: SparkSession, path: str, key_cols: list[str], buckets: int = 16):
+    """``lead`` columns (for example the month) partition the table ahead of the
+    hash bucket, so a batch of one month rewrites only that month's buckets."""
+
+    def __init__(self, spark: SparkSession, path: str, key_cols: list[str], buckets: int = 16,
+                 lead: list[str] | None = None):
         self.spark, self.path, self.key_cols, self.buckets = spark, path.rstrip("/"), key_cols, buckets
+        self.lead = list(lead or [])
+        self.partitions = self.lead + [BUCKET]
 
     def tag(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, bucket_of(self.key_cols, self.buckets))
@@ -48,22 +54,26 @@ class BucketedTable:
         return self.spark.read.parquet(self.path)
 
     def initialise(self, rows: DataFrame) -> None:
-        self.tag(rows).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+        self.tag(rows).write.mode("overwrite").partitionBy(*self.partitions).parquet(self.path)
 
     def upsert(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
-        """Replace the touched buckets by ``resolve(current rows of those buckets ∪ batch)``."""
+        """Replace the touched partitions by ``resolve(their current rows ∪ batch)``."""
         tagged = self.tag(batch)
-        touched = [r[BUCKET] for r in tagged.select(BUCKET).distinct().collect()]  # at most ``buckets`` values
+        # One row per touched partition: at most (lead values x buckets) rows.
+        touched = tagged.select(*self.partitions).distinct().collect()
         if not touched:
             return
         current = self.read()
         if current is not None:
-            current = current.filter(F.col(BUCKET).isin(*touched))
+            cond = F.lit(True)
+            for c in self.partitions:
+                cond = cond & F.col(c).isin(*sorted({r[c] for r in touched}))
+            current = current.filter(cond)
             merged = current.unionByName(tagged, allowMissingColumns=False)
         else:
             merged = tagged
         staging = f"{self.path}_staging/batch={batch_id}"
         resolve(merged).write.mode("overwrite").parquet(staging)
         (self.spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partitions).parquet(self.path))
         remove_own_path(self.spark, staging)
