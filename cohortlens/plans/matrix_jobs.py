@@ -241,12 +241,16 @@ def screen_by_family(spark: SparkSession, base_dir: str) -> DataFrame:
     feats = matrix_features()
     scopes = {"all": feats}
     scopes.update({k: v for k, v in selection.group_by_family(feats).items() if v})
-    parts = []
-    for scope, fs in scopes.items():
+    modelling_table(spark, base_dir)  # written once here, before the searches share it
+
+    def one(item):
+        scope, fs = item
         r = search(spark, base_dir, fs)
         counts = models.split_counts(spark, r.model, fs)
-        parts.append(counts.select(F.lit(scope).alias("scope"), "feature", "split_count",
-                                   F.lit(r.mean_auc[r.chosen]).alias("cv_auc")))
+        return counts.select(F.lit(scope).alias("scope"), "feature", "split_count",
+                             F.lit(r.mean_auc[r.chosen]).alias("cv_auc"))
+
+    parts = models.run_concurrently(one, list(scopes.items()))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
