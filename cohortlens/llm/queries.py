@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from ..session import table_path
 from .byte_bpe import byte_bpe
 from .decontaminate import find_contamination
+from .html_text import extract_main_text
+from .language import identify, language_samples, train
 from .pii import personal_data, spans_as_text
 from .quality_rules import BASE_RULES, apply_quality_rules
+from .repeats import remove_repeats
 from .simhash import near_duplicates
 from .site_quality import rate_documents
 
@@ -74,3 +77,25 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                         F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page: the text of its article."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", extract_main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many words lie in passages of 35 words that occur elsewhere too, and the digest of the others."""
+    kept = F.col("repeats")
+    return remove_repeats(_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", kept["n_words"].alias("n_words"), kept["n_removed"].alias("n_removed"), F.sha2(kept["kept"], 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its language by a model that has seen no document of the held-out third."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = train(language_samples(documents.where(~held_out).select("text", "lang")))
+    found = documents.select("doc_id", held_out.alias("held_out"), identify(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"))

@@ -19,7 +19,7 @@ from ..session import checkpoint_root
 from .columns import unused_name
 
 #: Measures of a text and the bounds of their bins.
-MEASURES = {"symbols": (0.002, 0.01, 0.03, 0.1), "exclamations": (0.002, 0.01, 0.03, 0.1), "vocabulary": (0.5, 0.6, 0.7, 0.8, 0.84, 0.88)}
+MEASURES = {"symbols": (0.002, 0.01, 0.03, 0.1), "exclamations": (0.002, 0.01, 0.03, 0.1), "vocabulary": (0.5, 0.6, 0.7, 0.78, 0.85)}
 BINS = 1 + max(map(len, MEASURES.values()))
 
 
@@ -31,7 +31,7 @@ def _binned(text: Column) -> Column:
     values = {
         "symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>{}\\]+", "")) / size,
         "exclamations": F.length(F.regexp_replace(text, "[^!]+", "")) / size,
-        "vocabulary": F.log(F.size(F.array_distinct(words)) + F.lit(1)) / F.log(F.size(words) + F.lit(1)),
+        "vocabulary": F.log(F.size(F.array_distinct(words)) + F.lit(10)) / F.log(F.size(words) + F.lit(10)),
     }
     return F.array(*[sum([(values[name] > bound).cast("int") for bound in bounds], F.lit(0)) for name, bounds in MEASURES.items()])
 
