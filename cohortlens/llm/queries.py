@@ -43,7 +43,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: counts and offsets of personal data."""
     base = ("email", "ip", "card", "phone")
     found = _table(spark, folder, "documents").select("doc_id", personal_data(F.col("text")).alias("pii"))
-    counts = [F.size(F.filter("pii", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in base]
+    counts = [(F.size("pii") - F.size(F.array_remove(F.col("pii.kind"), kind))).cast("bigint").alias(f"n_{kind}") for kind in base]
     return found.select("doc_id", *counts, F.sha2(spans_as_text(F.col("pii"), base), 256).alias("base_sha256"),
                         spans_as_text(F.col("pii")).alias("spans"))
 
