@@ -1,11 +1,11 @@
 """Byte-level BPE encoding and decoding of a text column.
 
-The merge table is compiled into a finite-state transducer that reads a piece
-of text byte by byte. A state holds every way the bytes read so far can still
-end: the last finished token, the token that has begun, and the finished
-tokens that not all of these ways share yet. Tokens are emitted as soon as all
-ways agree on them, which is at latest one longest token further on. States
-and their transitions are determinised when a text first needs them.
+The merge table is compiled into a finite-state transducer whose states are the
+tokens: it can go from one token to another if merging would leave the two
+apart. It looks ahead by at most one longest token, goes on with the longest
+token that can follow, and takes a shorter one if that leads nowhere. There is
+one way through a piece of text, and it is the encoding. Transitions are
+determined when a text first needs them.
 
 Decoding looks the bytes of every id up and turns them into text with an
 incremental UTF-8 state machine, so that characters split over tokens, or over
@@ -33,9 +33,9 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: The pieces of a chunk that are encoded separately.
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+")
-#: What a worker remembers: transducer states and encoded chunks. Beyond these it starts anew.
-MAX_STATES, MAX_CHUNKS = 150_000, 400_000
-ROOT, NEVER = 0, 1 << 60
+#: What a worker remembers: transitions and encoded chunks. Beyond these it starts anew.
+MAX_TRANSITIONS, MAX_CHUNKS = 1_000_000, 600_000
+NEVER = 1 << 60
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,37 +44,25 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class TokenBytes(dict):
+    """Bytes by id; an id outside the vocabulary is one byte that no UTF-8 text has."""
+
+    def __missing__(self, rank: int) -> bytes:
+        return b"\xff"
+
+
 class MergeTransducer:
-    """The merges of a rank table as a lazily determinised transducer from bytes to token ids."""
+    """The merges of a rank table as a transducer from bytes to token ids, its transitions worked out lazily."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = MAX_STATES):
+    def __init__(self, ranks: dict[bytes, int]):
         missing = [b for b in range(256) if bytes([b]) not in ranks]
         if missing:
             raise ValueError(f"the rank table has no token for the bytes {missing}")
-        self.ranks, self.max_states = ranks, max_states
+        self.ranks = ranks
+        self.longest = max(map(len, ranks))
         self.token_bytes = TokenBytes({rank: token for token, rank in ranks.items()})
-        self.children: dict[int, int] = {}
-        self.token_at: dict[int, int] = {}
-        for token, rank in ranks.items():
-            node = ROOT
-            for byte in token:
-                node = self.children.setdefault(node << 8 | byte, len(self.children) + 1)
-            self.token_at[node] = rank
-        self.inner = {link >> 8 for link in self.children}
         self.halves: dict[int, tuple[int, int]] = {}
-        self._forget()
-
-    def _forget(self) -> None:
-        self.states: dict[tuple, dict] = {}
         self.follows: dict[int, bool] = {}
-        self.start = self._state(((-1, ROOT, ()),))
-
-    def _state(self, ways: tuple) -> dict:
-        """The state of these ways; byte -> (next state, emitted ids), -1 -> ids left at the end."""
-        state = self.states.get(ways)
-        if state is None:
-            state = self.states[ways] = {"ways": ways, -1: next((w[2] for w in ways if w[1] == ROOT), ())}
-        return state
 
     def _halves(self, token: int) -> tuple[int, int]:
         """The two tokens whose merge makes this one, or twice -1 for a token that no merge makes."""
@@ -112,49 +100,38 @@ class MergeTransducer:
             else:
                 right, right_end = self._halves(right)[0], right
 
-    def _may_follow(self, last: int, token: int) -> bool:
+    def _transition(self, last: int, token: int) -> bool:
         """Whether an encoding can have these neighbours; one whose neighbours all can is the encoding."""
-        key = last << 32 | token
-        known = self.follows.get(key)
-        if known is None:
-            known = self._halves(token)[0] >= 0 or len(self.token_bytes[token]) == 1
-            known = self.follows[key] = known and (last < 0 or self._stay_apart(last, token))
+        if len(self.follows) >= MAX_TRANSITIONS:
+            self.follows.clear()
+        known = self._halves(token)[0] >= 0 or len(self.token_bytes[token]) == 1
+        known = self.follows[last << 32 | token] = known and (last < 0 or self._stay_apart(last, token))
         return known
 
-    def _step(self, state: dict, byte: int) -> tuple[dict, tuple]:
-        ways, ended, children, token_at = [], None, self.children, self.token_at
-        for last, node, waiting in state["ways"]:
-            child = children.get(node << 8 | byte)
-            if child is None:
-                continue
-            if child in self.inner:
-                ways.append((last, child, waiting))
-            if ended is None and child in token_at and self._may_follow(last, token_at[child]):
-                ended = (token_at[child], ROOT, (*waiting, token_at[child]))
-        ways.append(ended)
-        shared = 0
-        if all(way[2] for way in ways):
-            for tokens in zip(*[way[2] for way in ways]):
-                if tokens.count(tokens[0]) < len(tokens):
-                    break
-                shared += 1
-        if shared:
-            ways = [(last, node, waiting[shared:]) for last, node, waiting in ways]
-        state[byte] = step = (self._state(tuple(ways)), ended[2][:shared])
-        return step
-
     def encode(self, piece: bytes) -> list[int]:
-        whole = self.ranks.get(piece)
+        token_of, follows = self.ranks.get, self.follows.get
+        whole = token_of(piece)
         if whole is not None:
             return [whole]
-        if len(self.states) > self.max_states:
-            self._forget()
-        state, ids = self.start, []
-        for byte in piece:
-            state, emitted = state.get(byte) or self._step(state, byte)
-            if emitted:
-                ids += emitted
-        ids += state[-1]
+        ids: list[int] = []
+        stuck: set[int] = set()
+        at, last, end = 0, -1, min(len(piece), self.longest)
+        while at < len(piece):
+            while end > at:
+                token = token_of(piece[at:end])
+                if token is not None and end not in stuck:
+                    allowed = follows(last << 32 | token)
+                    if allowed or allowed is None and self._transition(last, token):
+                        break
+                end -= 1
+            if end > at:
+                ids.append(token)
+                at, last, end = end, token, min(len(piece), end + self.longest)
+            else:  # no token can follow here: the one before was too long
+                stuck.add(at)
+                end = at - 1
+                at -= len(self.token_bytes[ids.pop()])
+                last = ids[-1] if ids else -1
         return ids
 
 
@@ -181,13 +158,6 @@ class Utf8Stream:
         return 0
 
 
-class TokenBytes(dict):
-    """Bytes by id; an id outside the vocabulary is one byte that no UTF-8 text has."""
-
-    def __missing__(self, rank: int) -> bytes:
-        return b"\xff"
-
-
 class Codec:
     """Encodes and decodes whole texts; each worker process builds one and keeps it."""
 

@@ -16,15 +16,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .columns import unused_name
 
 NOWHERE = np.uint64(0xFFFFFFFFFFFFFFFF)
 FILTER_BITS = 27
-MAX_WORDS = 500_000
+MAX_WORDS = 400_000
+PORTION = 4 << 20
 
 
 class WordHashes(dict):
@@ -85,6 +87,16 @@ def _borders(words: np.ndarray, first: np.ndarray, rounds: int) -> np.ndarray:
     return at
 
 
+def _portions(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about PORTION bytes of text, which bounds the arrays made of them."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(batch):
+        stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + PORTION, "right")))
+        yield batch.slice(at, stop - at)
+        at = stop
+
+
 class Windows:
     """All windows of a batch of texts: the place each is filed under, and its name."""
 
@@ -121,7 +133,7 @@ class Windows:
 def _repeated_places(texts: DataFrame, length: int, filter_bits: int) -> np.ndarray:
     """A bit for each hash range of places: whether it has a place that occurs twice. Its size is fixed."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _portions(whole, 0)):
             places, counts = np.unique(Windows(batch.column(0).to_pylist(), length).places, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(places.view(np.int64)), pa.array(counts)], ["place", "n"])
 
@@ -155,19 +167,26 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text: str =
     repeated = spark.sparkContext.broadcast(_repeated_places(documents.select(text), window, filter_bits))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _portions(whole, 1)):
             found = Windows(batch.column(1).to_pylist(), window)
             at = np.flatnonzero(found.valid)
             bit = found.keys[at] >> np.uint64(63 - filter_bits)
             at = at[repeated.value[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1]
+            names, places, counts = np.unique(found.names[at], return_inverse=True, return_counts=True)
+            here, known = batch.column(0).to_numpy()[found.document[at]], counts[places] > 1
+            twice = names[counts > 1]
+            none = pa.nulls(len(twice), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.names[at].view(np.int64)), batch.column(0).take(pa.array(found.document[at])),
-                 pa.array(found.place_of_word[at].astype(np.int32))], ["window", "document", "start"])
-
-    windows = keyed.select(key, text).mapInArrow(compare, "window bigint, document bigint, start int")
-    twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    by_document = (windows.join(twice, "window", "left_semi").groupBy(F.col("document").alias(key))
-                   .agg(F.collect_list("start").alias(starts)))
+                [pa.array(np.concatenate([np.where(known, here, found.names[at].view(np.int64)), twice.view(np.int64)])),
+                 pa.concat_arrays([pa.array(here), none]), pa.concat_arrays([pa.array(found.place_of_word[at]), none]),
+                 pa.array(np.concatenate([1 + known, np.full(len(twice), 2)]))], ["window", "document", "start", "n"])
+
+    # Windows that occur twice in one portion of a task are settled there: they are dealt out by document, and one
+    # row tells the other tasks. A passage that very many documents share thus gives a row for each portion only.
+    windows = keyed.select(key, text).mapInArrow(compare, "window bigint, document bigint, start bigint, n bigint")
+    repeated_windows = (windows.withColumn("n", F.sum("n").over(Window.partitionBy("window")))
+                        .where("n > 1 and document is not null"))
+    by_document = repeated_windows.groupBy(F.col("document").alias(key)).agg(F.collect_list(F.col("start").cast("int")).alias(starts))
 
     @F.arrow_udf("struct<n_words:bigint,n_removed:bigint,kept:string>")
     def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
