@@ -7,6 +7,11 @@ join or a projection), so statistics can be learnt on training rows only.
 
 from __future__ import annotations
 
+import heapq
+from collections import defaultdict
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,20 +98,36 @@ def min_max_columns(df: DataFrame, columns: list[str]) -> dict[str, Column]:
     return out
 
 
-def read_bin_rules(rules: DataFrame, max_rules: int = 100_000) -> dict[str, dict]:
-    """Collect the range-binning configuration: per rule set its column, ranges in
-    range order and default. This table is configuration, so its size is checked
-    instead of assumed."""
-    n = rules.count()
-    if n > max_rules:
-        raise ValueError(f"{n} binning rules is more than the {max_rules} a projection can carry")
+def read_bin_rules(rules: DataFrame) -> dict[str, dict]:
+    """Collect the range-binning configuration (a table of fixed size): per rule set
+    its column, ranges in range order and default."""
     sets: dict[str, dict] = {}
-    for r in rules.orderBy("rule_set", "range_no").collect():
+    for r in rules.orderBy("rule_set", "range_no").toLocalIterator():
         s = sets.setdefault(r["rule_set"], {"column": r["column_name"], "ranges": [], "default": r["default_value"]})
         s["ranges"].append((r["lo"], r["hi"], r["bin_value"]))
     return sets
 
 
+def bin_table(ranges: list[tuple[float, float, float]], default: float | None) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted range bounds, and the bin of every cell between and on them: cell 2i lies
+    before bound i, cell 2i + 1 is the bound itself. The first range that holds a cell wins."""
+    bounds = np.unique([x for lo, hi, _ in ranges for x in (lo, hi)])
+    starts = defaultdict(list)
+    for order, (lo, hi, _) in enumerate(ranges):
+        if lo <= hi:
+            starts[2 * int(np.searchsorted(bounds, lo)) + 1].append((order, 2 * int(np.searchsorted(bounds, hi)) + 1))
+    bins = np.full(2 * len(bounds) + 1, np.nan if default is None else default)
+    holding: list[tuple[int, int]] = []
+    for cell in range(len(bins)):
+        for found in starts.get(cell, ()):
+            heapq.heappush(holding, found)
+        while holding and holding[0][1] < cell:
+            heapq.heappop(holding)
+        if holding:
+            bins[cell] = ranges[holding[0][0]][2]
+    return bounds, bins
+
+
 def bin_column(value: Column, ranges: list[tuple[float, float, float]], default: float) -> Column:
     """First range with lo <= value <= hi wins; null, NaN and gaps take the default."""
     expr = None
@@ -118,10 +139,25 @@ def bin_column(value: Column, ranges: list[tuple[float, float, float]], default:
 
 
 def range_binning(rows: DataFrame, rule_sets: dict[str, dict], keep: list[str]) -> DataFrame:
-    """One output row per input row and rule set: kept columns, rule_set, value, bin."""
-    parts = []
-    for name, s in rule_sets.items():
-        v = nan_to_null(F.col(s["column"]).cast("double"))
-        parts.append(F.struct(F.lit(name).alias("rule_set"), v.alias("value"),
-                              bin_column(v, s["ranges"], s["default"]).alias("bin")))
-    return rows.select(*keep, F.inline(F.array(*parts)))
+    """One output row per input row and rule set: kept columns, rule_set, value, bin.
+
+    Bins are looked up in sorted bounds, so the plan is the same for any number of rules."""
+    tables = rows.sparkSession.sparkContext.broadcast(
+        {name: (*bin_table(s["ranges"], s["default"]), s["default"]) for name, s in rule_sets.items()})
+
+    @F.arrow_udf("double")
+    def bin_of(names: pa.Array, values: pa.Array) -> pa.Array:
+        names, x = np.asarray(names.to_pylist(), object), values.to_numpy(zero_copy_only=False).astype("float64")
+        out = np.full(len(x), np.nan)
+        for name, (bounds, bins, default) in tables.value.items():
+            mine = np.flatnonzero(names == name)
+            at = np.searchsorted(bounds, x[mine])
+            on = np.zeros(len(mine), bool)
+            inside = at < len(bounds)
+            on[inside] = bounds[at[inside]] == x[mine][inside]
+            out[mine] = np.where(np.isnan(x[mine]), np.nan if default is None else default, bins[2 * at.clip(0, len(bounds)) + on])
+        return pa.array(out, from_pandas=True)
+
+    parts = [F.struct(F.lit(name).alias("rule_set"), nan_to_null(F.col(s["column"]).cast("double")).alias("value"))
+             for name, s in rule_sets.items()]
+    return rows.select(*keep, F.inline(F.array(*parts))).withColumn("bin", bin_of("rule_set", "value"))

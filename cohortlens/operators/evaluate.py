@@ -108,7 +108,7 @@ def lift_ks(report: DataFrame, groups: list[str]) -> DataFrame:
     base = F.when((P + N) > 0, P / (P + N))
     cum_pos = F.when(P > 0, F.col("_cp") / P)
     cum_neg = F.when(N > 0, F.col("_cn") / N)
-    r = r.withColumns({"rate": rate, "lift": rate / base, "cum_pos": cum_pos, "cum_neg": cum_neg})
+    r = r.withColumns({"rate": rate, "lift": F.when(base > 0, rate / base), "cum_pos": cum_pos, "cum_neg": cum_neg})
     r = r.withColumn("gap", F.lit(100.0) * F.abs(F.col("cum_pos") - F.col("cum_neg")))
     best = r.groupBy(*groups).agg(F.max("gap").alias("ks"),
                                   F.min(F.when(F.col("gap").isNotNull(), F.struct((-F.col("gap")).alias("g"),

@@ -16,6 +16,8 @@ unique tiebreak when every row needs its own position.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,24 +115,30 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
     counts = value_counts_by_group(df.filter(F.col(value_col).isNotNull()), group_cols, value_col)
     ranked = running_totals(counts, group_cols, [value_col], {"n": "n"}, buckets)
     k = len(probs)
-    probs_arr = F.array(*[F.lit(float(p)) for p in probs])
+    # Positions q(n-1) in whole numbers: 0.7 x 90 is just below 63 in floating point.
+    shares = [Fraction(p).limit_denominator(10**6) for p in probs]
+    over = F.array(*[F.lit(s.numerator).cast("long") for s in shares])
+    under = F.array(*[F.lit(s.denominator).cast("long") for s in shares])
     # 0-based positions held by this distinct value: [n_before, n_before + n - 1].
     lo, hi = F.col("n_before"), F.col("n_before") + F.col("n") - F.lit(1)
 
-    def pos(i: Column) -> Column:
-        return F.element_at(probs_arr, i + 1) * (F.col("n_total") - F.lit(1))
+    def pos(i: Column) -> tuple[Column, Column, Column]:
+        """Position before, position after, and how far it lies between the two."""
+        scaled, unit = over[i] * (F.col("n_total") - F.lit(1)), under[i]
+        rest = F.pmod(scaled, unit)
+        below = ((scaled - rest) / unit).cast("long")
+        return below, below + (rest > 0).cast("long"), rest / unit
 
     hits = ranked.select(
         *group_cols, value_col, F.col("n_total"),
         F.explode(F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: (
-            ((F.floor(pos(i)) >= lo) & (F.floor(pos(i)) <= hi)) |
-            ((F.ceil(pos(i)) >= lo) & (F.ceil(pos(i)) <= hi))))).alias("_k"),
+            pos(i)[0].between(lo, hi) | pos(i)[1].between(lo, hi)))).alias("_k"),
         lo.alias("_lo"), hi.alias("_hi"))
-    p = F.element_at(probs_arr, F.col("_k") + 1) * (F.col("n_total") - F.lit(1))
+    below, above, frac = pos(F.col("_k"))
     hits = hits.select(*group_cols, "_k", "n_total",
-                       F.when((F.floor(p) >= F.col("_lo")) & (F.floor(p) <= F.col("_hi")), F.col(value_col)).alias("_a"),
-                       F.when((F.ceil(p) >= F.col("_lo")) & (F.ceil(p) <= F.col("_hi")), F.col(value_col)).alias("_b"),
-                       (p - F.floor(p)).alias("_frac"))
+                       F.when(below.between(F.col("_lo"), F.col("_hi")), F.col(value_col)).alias("_a"),
+                       F.when(above.between(F.col("_lo"), F.col("_hi")), F.col(value_col)).alias("_b"),
+                       frac.alias("_frac"))
     per_k = hits.groupBy(*group_cols, "_k").agg(
         F.first("n_total").alias("n"), F.max("_a").alias("_a"), F.max("_b").alias("_b"), F.first("_frac").alias("_frac"))
     per_k = per_k.withColumn("_q", F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_frac"))

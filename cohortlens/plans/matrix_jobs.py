@@ -147,29 +147,23 @@ def bivariate_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sampling
 
-_SPLITS: dict[tuple[str, str], str] = {}
-
-
-def split_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled cohort clients with sample and, for training clients, fold; written once."""
-    key = (spark.sparkContext.applicationId, base_dir)
-    if key not in _SPLITS:
-        clients = cohort_matrix(spark, base_dir).select(ID, Y).filter(F.col(Y).isNotNull())
-        split = sampling.stratified_split(clients, ID, Y, 42)
-        train = sampling.stratified_folds(split.filter(F.col("sample") == "train").select(ID, Y), 3, ID, Y, 42)
-        out = split.join(train.select(ID, "fold"), ID, "left")
-        path = new_work_path(spark, "split")
-        out.write.mode("overwrite").parquet(path)
-        _SPLITS[key] = path
-    return spark.read.parquet(_SPLITS[key])
+def split_table(spark: SparkSession, matrix: DataFrame) -> DataFrame:
+    """Labelled cohort clients with sample and, for training clients, fold; written once for the job."""
+    clients = matrix.select(ID, Y).filter(F.col(Y).isNotNull())
+    split = sampling.stratified_split(clients, ID, Y, 42)
+    train = sampling.stratified_folds(split.filter(F.col("sample") == "train").select(ID, Y), 3, ID, Y, 42)
+    path = new_work_path(spark, "split")
+    split.join(train.select(ID, "fold"), ID, "left").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    return split_table(spark, base_dir).select(ID, Y, "sample")
+    return split_table(spark, cohort_matrix(spark, base_dir)).select(ID, Y, "sample")
 
 
 def stratified_folds(spark: SparkSession, base_dir: str) -> DataFrame:
-    return split_table(spark, base_dir).filter(F.col("sample") == "train").select(ID, Y, F.col("fold").cast("int"))
+    split = split_table(spark, cohort_matrix(spark, base_dir))
+    return split.filter(F.col("sample") == "train").select(ID, Y, F.col("fold").cast("int"))
 
 
 def oversample_minority(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -185,23 +179,18 @@ def oversample_minority(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 def modelling_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohort_matrix(spark, base_dir).join(split_table(spark, base_dir).select(ID, "sample", "fold"), ID)
-
+    matrix = cohort_matrix(spark, base_dir)
+    return matrix.join(split_table(spark, matrix).select(ID, "sample", "fold"), ID)
 
-_SEARCHES: dict[tuple, models.SearchResult] = {}
 
-
-def search(spark: SparkSession, base_dir: str, features: list[str] | None = None, n_iter: int = 2) -> models.SearchResult:
-    features = features or matrix_features()
-    key = (spark.sparkContext.applicationId, base_dir, tuple(features), n_iter)
-    if key not in _SEARCHES:
-        train = modelling_table(spark, base_dir).filter(F.col("sample") == "train")
-        _SEARCHES[key] = models.random_search_cv(train, features, Y, "fold", n_iter, 314)
-    return _SEARCHES[key]
+def search(table: DataFrame, features: list[str] | None = None, n_iter: int = 2) -> models.SearchResult:
+    """The seeded boosted-tree search on the training clients of a modelling table."""
+    train = table.filter(F.col("sample") == "train")
+    return models.random_search_cv(train, features or matrix_features(), Y, "fold", n_iter, 314)
 
 
 def random_search_cv(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = search(spark, base_dir)
+    r = search(modelling_table(spark, base_dir))
     rows = [(d.draw, d.n_estimators, d.max_depth, d.num_leaves, d.subsample, d.learning_rate, d.min_child_samples,
              r.mean_auc[i], i == r.chosen) for i, d in enumerate(r.draws)]
     return spark.createDataFrame(rows, "draw int, n_estimators int, max_depth int, num_leaves int, subsample double, "
@@ -209,12 +198,12 @@ def random_search_cv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = search(spark, base_dir)
+    r = search(modelling_table(spark, base_dir))
     return models.split_counts(spark, r.model, r.features).select("feature", "split_count")
 
 
 def top_features(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
-    r = search(spark, base_dir)
+    r = search(modelling_table(spark, base_dir))
     counts = models.split_counts(spark, r.model, r.features)
     # The k rows left after the limit are the only ones the window orders.
     top = counts.orderBy(F.desc("split_count"), F.asc("idx")).limit(k)
@@ -223,8 +212,8 @@ def top_features(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
 
 
 def score_entities(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = search(spark, base_dir)
-    scored = models.positive_probability(r.model, modelling_table(spark, base_dir), "Prob1")
+    table = modelling_table(spark, base_dir)
+    scored = models.positive_probability(search(table).model, table, "Prob1")
     return scored.select(ID, "sample", Y, "Prob1", (F.col("Prob1") > 0.5).cast("int").alias("predicted"))
 
 
@@ -241,11 +230,11 @@ def screen_by_family(spark: SparkSession, base_dir: str) -> DataFrame:
     feats = matrix_features()
     scopes = {"all": feats}
     scopes.update({k: v for k, v in selection.group_by_family(feats).items() if v})
-    modelling_table(spark, base_dir)  # written once here, before the searches share it
+    table = modelling_table(spark, base_dir)
 
     def one(item):
         scope, fs = item
-        r = search(spark, base_dir, fs)
+        r = search(table, fs)
         counts = models.split_counts(spark, r.model, fs)
         return counts.select(F.lit(scope).alias("scope"), "feature", "split_count",
                              F.lit(r.mean_auc[r.chosen]).alias("cv_auc"))

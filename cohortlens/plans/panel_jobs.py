@@ -387,18 +387,12 @@ def matrix_features() -> list[str]:
     return list(SPEC.flags) + [f"{m}_mean" for m in SPEC.measures]
 
 
-_MATRIX_PATHS: dict[tuple[str, str], str] = {}
-
-
 def cohort_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The wide cohort feature matrix, written once per session and input folder
-    and read back, so later jobs start from a table rather than the lineage."""
-    key = (spark.sparkContext.applicationId, base_dir)
-    if key not in _MATRIX_PATHS:
-        path = new_work_path(spark, "cohort_feature_matrix")
-        cohort_matrix_frame(_ctx(spark, base_dir)).write.mode("overwrite").parquet(path)
-        _MATRIX_PATHS[key] = path
-    return spark.read.parquet(_MATRIX_PATHS[key])
+    """The wide cohort feature matrix, written and read back, so that the steps of
+    a job start from a table rather than the lineage."""
+    path = new_work_path(spark, "cohort_feature_matrix")
+    cohort_matrix_frame(_ctx(spark, base_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def cohort_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:

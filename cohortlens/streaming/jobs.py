@@ -20,7 +20,7 @@ from ..operators.profile import violation_flag
 from ..sources import restatements as rs
 from ..sources.panel import clean_doubles, loaded_rows_report, month_problem
 from ..spec import DEFAULT_SPEC, PANEL_RANGE_RULES, PanelSpec
-from .tables import BucketedTable, path_exists, remove_own_path
+from .tables import BucketedTable, path_exists
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -103,7 +103,7 @@ def upsert_restatement_stream(spark: SparkSession, source_folder: str, panel: Da
     key = [spec.id_col, spec.month_col]
     cells = BucketedTable(spark, paths.table + "/cells", key)
     target = BucketedTable(spark, paths.table + "/panel", key)
-    if not path_exists(spark, target.path):
+    if not path_exists(spark, f"{target.path}/_SUCCESS"):  # also after a stop during the first copy
         target.initialise(panel)
     keys = panel.select(*key).distinct()
 
@@ -128,16 +128,19 @@ def upsert_restatement_stream(spark: SparkSession, source_folder: str, panel: Da
         winners_now = cells.read().filter(F.col("_bucket").isin(*touched)).drop("_bucket")
         current = target.read().filter(F.col("_bucket").isin(*touched)).drop("_bucket")
         staging = f"{target.path}_staging/batch={batch_id}"
-        target.tag(rs.apply_winners(current, winners_now, spec)).write.mode("overwrite").parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(target.path))
-        remove_own_path(spark, staging)
+        if not target.swap_in(staging):
+            target.tag(rs.apply_winners(current, winners_now, spec)).write.mode("overwrite").parquet(staging)
+            target.swap_in(staging)
 
     stream = file_stream(spark, source_folder, rs.RESTATEMENT_SCHEMA, glob, files_per_batch)
     return _run(stream.writeStream.foreachBatch(on_batch), paths.checkpoint, available_now)
 
 
 def upserted_cells(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Winning correction per cell; no rows if no correction was usable."""
+    if not path_exists(spark, paths.table + "/cells"):
+        return spark.createDataFrame([], "client_id bigint, Month string, column_name string, restatement_id bigint, "
+                                         "restated_at timestamp, new_value string")
     return spark.read.parquet(paths.table + "/cells").drop("_bucket")
 
 

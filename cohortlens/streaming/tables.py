@@ -58,6 +58,9 @@ class BucketedTable:
 
     def upsert(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
         """Replace the touched partitions by ``resolve(their current rows ∪ batch)``."""
+        staging = f"{self.path}_staging/batch={batch_id}"
+        if self.swap_in(staging):  # an earlier try of this batch stopped while its result was being moved in
+            return
         tagged = self.tag(batch)
         # One row per touched partition: at most (lead values x buckets) rows.
         touched = tagged.select(*self.partitions).distinct().collect()
@@ -72,8 +75,16 @@ class BucketedTable:
             merged = current.unionByName(tagged, allowMissingColumns=False)
         else:
             merged = tagged
-        staging = f"{self.path}_staging/batch={batch_id}"
         resolve(merged).write.mode("overwrite").parquet(staging)
+        self.swap_in(staging)
+
+    def swap_in(self, staging: str) -> bool:
+        """Replace the partitions that a completely written staging folder holds; false if there is none.
+
+        The folder goes last, so a stop in between is made good by calling this again."""
+        if not path_exists(self.spark, f"{staging}/_SUCCESS"):
+            return False
         (self.spark.read.parquet(staging).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partitions).parquet(self.path))
         remove_own_path(self.spark, staging)
+        return True

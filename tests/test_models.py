@@ -18,7 +18,7 @@ BASE = data_dir("sf0.01")
 
 @pytest.fixture(scope="module")
 def search(spark):
-    return matrix_jobs.search(spark, BASE)
+    return matrix_jobs.search(matrix_jobs.modelling_table(spark, BASE))
 
 
 def test_draws_lie_in_their_ranges():
