@@ -30,10 +30,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; documents without an id stay."""
-    groups = near_duplicates(docs.where("doc_id is not null"), shingle_words=3, max_bits=3)
-    copies = groups.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(copies, "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
+    """The document with the smallest id of each group of near-duplicates.
+
+    A document is told by its id and text together, so that different texts
+    under one id, or without an id, are documents of their own. One without an
+    id stays only if no near-duplicate of it has one.
+    """
+    keyed = docs.withColumn("document_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")))
+    groups = near_duplicates(keyed, "document_key", shingle_words=3, max_bits=3)
+    copies = groups.where("document_key > component_id").select("document_key").distinct()
+    return keyed.dropDuplicates(["document_key"]).join(copies, "document_key", "left_anti").select(*DOCUMENT_COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

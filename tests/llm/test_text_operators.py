@@ -13,6 +13,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cohortlens.llm import html_text, language
 from cohortlens.llm.byte_bpe import Codec, Utf8Stream, byte_bpe, read_ranks
 from cohortlens.llm.decontaminate import find_contamination
@@ -227,3 +228,14 @@ def test_token_files_count_like_a_split(spark, scratch):
         expected |= {(name, i): n for i, n in enumerate(lengths) if i < len(ends) or n}
     found = count_tokens(spark, scratch, separator=5, block_tokens=7).collect()
     assert {(r.file.rsplit("/", 1)[1], r.document): r.n_tokens for r in found} == expected and len(found) == len(expected)
+
+
+def test_pipeline_keeps_different_texts_that_share_or_lack_an_id(spark):
+    texts = [f"{animal} lives near the old {place} and sleeps until the {time} comes" for animal, place, time in
+             (("badger", "mill", "rain"), ("heron", "harbour", "tide"), ("marten", "quarry", "frost"), ("otter", "weir", "dawn"))]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[3]), (4, texts[1]), (4, texts[1]), (4, texts[2]), (7, texts[2]), (9, None)]
+    documents = spark.createDataFrame([(i, t, "en", "web", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents, "")
+    assert kept.columns == documents.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(None, texts[0]), (None, texts[3]), (4, texts[1]), (4, texts[2]), (9, None)], key=str)
