@@ -116,7 +116,7 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     free = [tuple(b for b in range(64) if not m >> b & 1) for m in masks]
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # fixed: each row becomes many below
-    lists = (fingerprints.select("fingerprint").repartition(tasks, "fingerprint").distinct()
+    lists = (fingerprints.select("fingerprint").distinct().repartition(tasks)
              .select("fingerprint", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed]))
                      .alias("choice", "bytes"))
              .groupBy("choice", "bytes").agg(F.collect_list("fingerprint").alias("members"))
