@@ -33,8 +33,10 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: The pieces of a chunk that are encoded separately.
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+")
-#: What a worker remembers: transitions and encoded chunks. Beyond these it starts anew.
-MAX_TRANSITIONS, MAX_CHUNKS = 1_000_000, 600_000
+#: What a worker remembers: transitions, encoded pieces and encoded chunks. Beyond these it starts anew.
+MAX_TRANSITIONS, MAX_PIECES, MAX_CHUNKS = 1_000_000, 600_000, 600_000
+#: So many bytes tell how far a token that begins with them can reach.
+PREFIX = 4
 NEVER = 1 << 60
 
 
@@ -59,7 +61,10 @@ class MergeTransducer:
         if missing:
             raise ValueError(f"the rank table has no token for the bytes {missing}")
         self.ranks = ranks
-        self.longest = max(map(len, ranks))
+        self.reach: dict[bytes, int] = {}
+        for token in ranks:
+            if len(token) >= PREFIX:
+                self.reach[token[:PREFIX]] = max(len(token), self.reach.get(token[:PREFIX], 0))
         self.token_bytes = TokenBytes({rank: token for token, rank in ranks.items()})
         self.halves: dict[int, tuple[int, int]] = {}
         self.follows: dict[int, bool] = {}
@@ -109,16 +114,16 @@ class MergeTransducer:
         return known
 
     def encode(self, piece: bytes) -> list[int]:
-        token_of, follows = self.ranks.get, self.follows.get
+        token_of, follows, reach = self.ranks.get, self.follows.get, self.reach.get
         whole = token_of(piece)
         if whole is not None:
             return [whole]
         ids: list[int] = []
         stuck: set[int] = set()
-        at, last, end = 0, -1, min(len(piece), self.longest)
+        at, last, end = 0, -1, reach(piece[:PREFIX], PREFIX - 1)
         while at < len(piece):
             while end > at:
-                token = token_of(piece[at:end])
+                token = token_of(piece[at:end]) if end <= len(piece) else None
                 if token is not None and end not in stuck:
                     allowed = follows(last << 32 | token)
                     if allowed or allowed is None and self._transition(last, token):
@@ -126,7 +131,7 @@ class MergeTransducer:
                 end -= 1
             if end > at:
                 ids.append(token)
-                at, last, end = end, token, min(len(piece), end + self.longest)
+                at, last, end = end, token, end + reach(piece[end:end + PREFIX], PREFIX - 1)
             else:  # no token can follow here: the one before was too long
                 stuck.add(at)
                 end = at - 1
@@ -158,6 +163,27 @@ class Utf8Stream:
         return 0
 
 
+class EncodedChunks(dict):
+    """Ids of each chunk as consecutive 32-bit integers, worked out when first asked for."""
+
+    def __init__(self, transducer: MergeTransducer):
+        super().__init__()
+        self.encode, self.pieces = transducer.encode, {}
+
+    def __missing__(self, chunk: str) -> bytes:
+        self[chunk] = ids = b"".join(map(self._piece, PIECE.findall(chunk)))
+        return ids
+
+    def _piece(self, piece: str) -> bytes:
+        known = self.pieces.get(piece)
+        if known is None:
+            if len(self.pieces) >= MAX_PIECES:
+                self.pieces.clear()
+            ids = self.encode(piece.encode())
+            known = self.pieces[piece] = struct.pack(f"<{len(ids)}i", *ids)
+        return known
+
+
 class Codec:
     """Encodes and decodes whole texts; each worker process builds one and keeps it."""
 
@@ -165,7 +191,7 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = MergeTransducer(ranks)
-        self.chunks: dict[str, bytes] = {}
+        self.chunks = EncodedChunks(self.transducer)
 
     @classmethod
     def of(cls, ranks: Broadcast) -> "Codec":
@@ -177,19 +203,9 @@ class Codec:
 
     def encode(self, text: str) -> bytes:
         """The ids as consecutive 32-bit integers."""
-        chunks, known = CHUNK.findall(text), self.chunks
-        try:
-            return b"".join(map(known.__getitem__, chunks))
-        except KeyError:
-            pass
-        if len(known) > MAX_CHUNKS:
-            known.clear()
-        encode = self.transducer.encode
-        for chunk in chunks:
-            if chunk not in known:
-                ids = [i for piece in PIECE.findall(chunk) for i in encode(piece.encode())]
-                known[chunk] = struct.pack(f"<{len(ids)}i", *ids)
-        return b"".join(map(known.__getitem__, chunks))
+        if len(self.chunks) > MAX_CHUNKS:
+            self.chunks.clear()
+        return b"".join(map(self.chunks.__getitem__, CHUNK.findall(text)))
 
     def decode(self, ids: Iterable[int], block: int = 4096) -> str:
         ids, stream, bytes_of = list(ids), Utf8Stream(), self.transducer.token_bytes.__getitem__
@@ -217,8 +233,12 @@ def byte_bpe(spark: SparkSession, rank_file: str) -> tuple[Callable[[Column], Co
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
 
     @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
+    def decode_arrays(ids: pa.Array) -> pa.Array:
         codec = Codec.of(ranks)
-        return pa.array([codec.decode(row.values.to_pylist() if row.is_valid else ()) for row in ids], pa.string())
+        return pa.array([codec.decode(row.values.to_pylist()) for row in ids], pa.string())
+
+    def decode(ids: Column) -> Column:
+        # The expression between the two functions also keeps Spark from chaining them, which would encode twice.
+        return decode_arrays(F.coalesce(ids, F.array().cast("array<int>")))
 
     return encode, decode
