@@ -78,17 +78,16 @@ def usage_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- selection
 
-def _long(spark: SparkSession, base_dir: str, features: list[str] | None = None) -> DataFrame:
-    wide = cohort_matrix(spark, base_dir)
-    return encode.long_features(wide, [ID], features or matrix_features())
+def _extremes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return selection.feature_extremes(cohort_matrix(spark, base_dir), matrix_features())
 
 
 def drop_constant(spark: SparkSession, base_dir: str) -> DataFrame:
-    return selection.drop_constant(selection.feature_extremes(_long(spark, base_dir)))
+    return selection.drop_constant(_extremes(spark, base_dir))
 
 
 def drop_rare_binary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return selection.drop_rare_binary(selection.feature_extremes(_long(spark, base_dir)))
+    return selection.drop_rare_binary(_extremes(spark, base_dir))
 
 
 def _pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,8 +114,7 @@ def surviving_features(spark: SparkSession, wide: DataFrame, features: list[str]
     """Constant, then rare-binary, then correlation pruning (not greedy), in that order.
 
     The lists collected have one entry per feature."""
-    long = encode.long_features(wide, [ID], features)
-    ext = selection.feature_extremes(long).cache()
+    ext = selection.feature_extremes(wide, features).cache()
     const = {r["feature"] for r in selection.drop_constant(ext).collect()}
     rest = [f for f in features if f not in const]
     rare = {r["feature"] for r in selection.drop_rare_binary(ext.filter(~F.col("feature").isin(*const))).collect()}

@@ -150,14 +150,17 @@ def test_min_max_and_z_score(spark):
     assert [round(r[0], 6) for r in z.orderBy("client_id").select("z").collect()] == [-1.224745, 0.0, 1.224745]
 
 
-def test_rare_binary(spark):
-    def feat(name, ones, nulls=0):
-        vals = [1.0] * ones + [0.0] * (100 - ones - nulls) + [None] * nulls
-        return [(i, name, 1, v) for i, v in enumerate(vals)]
-    data = feat("nine", 9) + feat("ten", 10) + [(i, "one_and_null", 1, 1.0 if i % 2 else None) for i in range(100)]
-    long = spark.createDataFrame(data, "client_id long, feature string, ordinal int, value double")
-    got = rows(selection.drop_rare_binary(selection.feature_extremes(long)), "feature")
-    assert got == [("nine",)]
+def test_constant_and_rare_binary(spark):
+    """Over several partitions, each of which sends on only a few values of a feature."""
+    columns = {"nine": lambda i: float(i < 9), "ten": lambda i: float(i < 10), "many": float,
+               "third": lambda i: 2.0 if i == 50 else float(i < 5), "one_and_null": lambda i: 1.0 if i % 2 else None,
+               "three_nulls": lambda i: None if i > 96 else float(i < 3), "empty": lambda i: None}
+    data = [tuple(value(i) for value in columns.values()) for i in range(100)]
+    wide = spark.createDataFrame(data, ", ".join(f"{c} double" for c in columns)).repartition(4)
+    found = selection.feature_extremes(wide, list(columns))
+    assert rows(selection.drop_rare_binary(found), "feature") == [("nine",)]
+    assert rows(selection.drop_constant(found), "feature") == [("one_and_null",)]
+    assert rows(found.where("feature = 'many'"), "min", "max", "nulls") == [(0.0, 99.0, 0)]
 
 
 def test_correlation_pruning_is_not_greedy(spark):
