@@ -1,6 +1,7 @@
 """Document quality from the text and from where it was found.
 
-A naive Bayes model over a few text measures gives each document's evidence.
+A Bayes model over the combinations of a few text measures gives each
+document's evidence.
 Sites have a host level and a path level: a host's share of good documents is
 shrunk toward the global share, a path's toward its host's, the more the fewer
 documents it has. How strongly is estimated from how much the shares differ
@@ -11,6 +12,7 @@ is added to.
 from __future__ import annotations
 
 import math
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from .columns import unused_name
 #: Measures of a text and the bounds of their bins.
 MEASURES = {"symbols": (0.002, 0.01, 0.03, 0.1), "exclamations": (0.002, 0.01, 0.03, 0.1), "vocabulary": (0.5, 0.6, 0.7, 0.78, 0.85)}
 BINS = 1 + max(map(len, MEASURES.values()))
+#: Labels that the sum over single measures counts for beside a combination's own.
+PRIOR = 2
 
 
 def _binned(text: Column) -> Column:
@@ -37,21 +41,34 @@ def _binned(text: Column) -> Column:
 
 
 def _fit_evidence(profile: DataFrame) -> list[float]:
-    """Log-likelihood ratio of every bin of every measure; one row for each bin is collected."""
-    counted = (profile.where("label is not null").select("label", "n", F.posexplode("bins").alias("measure", "bin"))
-               .groupBy("measure", "bin").agg(F.sum(F.col("n") * F.col("label")).alias("good"), F.sum("n").alias("n")))
-    counts = {(r.measure, r.bin): (r.good, r.n - r.good) for r in counted.collect()}
-    ratios = []
+    """Log-likelihood ratio of every combination of bins; one row for each combination and label is collected.
+
+    The measures depend on each other, so a combination has the ratio of its own
+    labels. The sum of its bins' ratios counts for PRIOR labels more, which
+    settles combinations that have few labels or none.
+    """
+    counts: dict[tuple[int, ...], list[int]] = {}
+    for row in profile.where("label is not null").groupBy("bins", "label").agg(F.sum("n").alias("n")).collect():
+        counts.setdefault(tuple(row.bins), [0, 0])[0 if row.label else 1] += row.n
+    single = []
     for measure in range(len(MEASURES)):
-        rows = [counts.get((measure, b), (0, 0)) for b in range(BINS)]
+        rows = [[sum(n[side] for bins, n in counts.items() if bins[measure] == b) for side in (0, 1)] for b in range(BINS)]
         good, bad = (sum(r[side] for r in rows) + BINS / 2 for side in (0, 1))
-        ratios += [math.log((g + 0.5) / good) - math.log((b + 0.5) / bad) for g, b in rows]
+        single.append([math.log((g + 0.5) / good) - math.log((b + 0.5) / bad) for g, b in rows])
+    odds = math.log((sum(g for g, _ in counts.values()) + 0.5) / (sum(b for _, b in counts.values()) + 0.5))
+    ratios = []
+    for bins in product(range(BINS), repeat=len(MEASURES)):
+        good, bad = counts.get(bins, (0, 0))
+        expected = 1 / (1 + math.exp(-odds - sum(single[m][b] for m, b in enumerate(bins))))
+        ratios.append(math.log((good + PRIOR * expected) / (bad + PRIOR * (1 - expected))) - odds)
     return ratios
 
 
 def _evidence(bins: Column, ratios: list[float]) -> Column:
-    table = F.array(*map(F.lit, ratios))
-    return sum([F.get(table, F.get(bins, F.lit(m)) + m * BINS) for m in range(len(MEASURES))], F.lit(0.0))
+    place = F.lit(0)
+    for measure in range(len(MEASURES)):
+        place = place * BINS + F.get(bins, F.lit(measure))
+    return F.get(F.array(*map(F.lit, ratios)), place)
 
 
 def _probability(share: Column, evidence: Column) -> Column:

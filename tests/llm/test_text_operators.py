@@ -181,6 +181,20 @@ def test_site_quality_keeps_ordinary_and_rejects_junk(spark):
     assert rate_documents(documents, labels.limit(0), F.col("source"), F.col("part")).where("not quality.good").isEmpty()
 
 
+def test_site_quality_keeps_clean_documents_of_a_junk_heavy_host(spark):
+    """Made-up junk shows in one measure at a time, so that clean texts share two of their three bins with every junk text."""
+    rng = random.Random(6)
+    words = lambda n, size: " ".join(f"word{rng.randrange(size)}" for _ in range(n))
+    junk = [lambda: words(80, 900) + " #$%" * 12, lambda: words(80, 900) + "!" * 40, lambda: words(80, 4)]
+    rows = [(i, words(80, 900) if i % 4 else junk[i // 4 % 3](), f"host{i % 5}") for i in range(2000)]
+    rows += [(i, junk[i % 3]() if i % 20 else words(80, 900), "mostly junk") for i in range(2000, 3000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(2000)], "doc_id long, quality int")
+    found = {r.doc_id: r.quality.good for r in rate_documents(documents, labels, F.col("source"), F.lit("en")).collect()}
+    assert all(found[i] == (i % 20 == 0) for i in range(2000, 3000))
+    assert all(found[i] == (i % 4 > 0) for i in range(2000))
+
+
 def test_main_text_leaves_page_furniture_out():
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav>
       <div class="ad">Buy this now</div><article><h1>A &amp; B</h1><p>First <b>text<br>goes</b> on.<p>x &lt; y<aside>More</aside>
