@@ -26,13 +26,25 @@ BLOCK_TAGS = frozenset("address article aside blockquote body dd details div dl
                        " header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 NESTING_TAGS = frozenset("article aside div footer form header main nav section table ul ol dl figure details".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
-FURNITURE_TAGS = frozenset(("aside", "footer", "form", "header", "nav"))
-FURNITURE_NAMES = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?"""
-    r"""|footer|masthead|menu|modal|navbar|navigation|nav|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsored|subscribe)(?![a-z])""", re.I)
+
+
+def _names(words: str) -> re.Pattern:
+    """Finds attributes that name an element by one of these words."""
+    return re.compile(rf"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:{words})(?![a-z])""", re.I)
+
+
+#: Places of page furniture, with the tags and names that mark it. No article begins in an ASIDE. One may begin in a
+#: NOTICE or a WRAPPER, and a WRAPPER may be laid round a whole page, as forms and elements named has-sidebar are.
+ASIDE, NOTICE, WRAPPER = -3, -2, -1
+FURNITURE = (
+    (ASIDE, frozenset(("aside", "footer", "nav")), _names("comments?|complementary|related")),
+    (NOTICE, frozenset(("header",)), _names(r"ads?|advert\w*|banner|breadcrumbs?|consent|contentinfo|cookies?|footer|masthead|modal|newsletter"
+                                            r"|notice|popup|promo\w*|share|sharing|social|sponsored|subscribe")),
+    (WRAPPER, frozenset(("form",)), _names("menu|navbar|navigation|nav|sidebar")),
+)
 
 FEATURES = ("place", "words", "links", "words_before", "links_before", "words_after", "links_after")
-#: Labelled blocks: place (1 in an article, -1 in page furniture, 0 in neither), words and link density of the
+#: Labelled blocks: place (1 in an article, below 0 in page furniture, 0 in neither), words and link density of the
 #: block, of the one before and of the one after, and whether the block belongs to the main text.
 LABELLED = (
     (1, 60, 0.0, 12, 0.0, 45, 0.0, 1), (1, 3, 0.0, 60, 0.0, 50, 0.0, 1), (1, 9, 0.0, 1, 1.0, 80, 0.0, 1), (1, 4, 1.0, 30, 0.1, 3, 1.0, 1),
@@ -80,6 +92,14 @@ def article_tree() -> tuple | bool:
     return grow_tree(table[:, :-1], table[:, -1])
 
 
+def _place_in(name: str, attributes: str, place: int) -> int:
+    """The place inside an element that lies in `place`."""
+    furniture = next((kind for kind, tags, names in FURNITURE if name in tags or names.search(attributes)), 0)
+    if name in ARTICLE_TAGS and place > ASIDE and furniture in (0, WRAPPER):
+        return 1
+    return min(place, furniture) if furniture else place
+
+
 def blocks_of(page: str) -> list[Block]:
     """The page's text blocks in order, with references decoded and white space made single blanks."""
     blocks: list[Block] = []
@@ -117,10 +137,7 @@ def blocks_of(page: str) -> list[Block]:
                 continue
             if not tag["end"]:
                 open_elements.append((name, place))
-                if place >= 0 and (name in FURNITURE_TAGS or FURNITURE_NAMES.search(tag["attributes"])):
-                    place = -1
-                elif place == 0 and name in ARTICLE_TAGS:
-                    place = 1
+                place = _place_in(name, tag["attributes"], place)
             elif any(opened == name for opened, _ in open_elements):
                 opened = None
                 while opened != name:
@@ -130,9 +147,8 @@ def blocks_of(page: str) -> list[Block]:
     return blocks
 
 
-def main_text(page: str | None) -> str:
-    """The article's blocks, joined by an empty line; empty if the page has none."""
-    blocks, none, kept = blocks_of(page or ""), Block("", 0, 0, 0.0), []
+def _article_blocks(blocks: list[Block]) -> list[str]:
+    none, kept = Block("", 0, 0, 0.0), []
     for before, block, after in zip([none, *blocks], blocks, [*blocks[1:], none]):
         features = (block.place, block.words, block.links, before.words, before.links, after.words, after.links)
         branch = article_tree()
@@ -141,6 +157,17 @@ def main_text(page: str | None) -> str:
             branch = low if features[feature] <= bound else high
         if branch:
             kept.append(block.text)
+    return kept
+
+
+def main_text(page: str | None) -> str:
+    """The article's blocks, joined by an empty line; empty if the page has none.
+
+    If there is none outside the wrappers, they are taken to be laid round the
+    page, and what is in them is told by its text alone.
+    """
+    blocks = blocks_of(page or "")
+    kept = _article_blocks(blocks) or _article_blocks([b._replace(place=0) if b.place == WRAPPER else b for b in blocks])
     return "\n\n".join(kept)
 
 

@@ -203,6 +203,19 @@ def test_main_text_leaves_page_furniture_out():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p") == ""
 
 
+@pytest.mark.parametrize("wrapper", ["form id=aspnetForm", "div class='has-sidebar'", "div class=content-sidebar-wrap"])
+def test_main_text_of_pages_in_a_wrapper(wrapper):
+    story = "The ferry left the harbour late because a crane had blocked the only road to the pier since early morning. " \
+            "It reached the island after dark, and most of its passengers had to spend the night in the school."
+    talk = "I was there and can say that nobody told the passengers anything about it for more than three hours."
+    rest = f"<div class=comments><article><p>{talk}</article></div><aside><article><p>{talk}</article></aside><footer><p>{talk}</footer>"
+    menu = "<nav><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul></nav>"
+    end = f"</{wrapper.split()[0]}>"
+    for tag in ("article", "main", "div"):
+        page = f"<body><{wrapper}>{menu}<{tag}><p>{story}<p>{story}</{tag}>{rest}{end}</body>"
+        assert html_text.main_text(page) == f"{story}\n\n{story}"
+
+
 def test_language_model_on_held_out_texts():
     rng = random.Random(1)
     parts = {"aa": ["the ", "ing ", "with ", "and "], "bb": ["über ", "der ", "nicht ", "schön "]}
