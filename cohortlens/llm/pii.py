@@ -25,6 +25,23 @@ OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,score:double>>"
 
 
+#: Characters of an IBAN after its country and check digits, and the countries that have so many.
+IBAN_LENGTHS = {
+    11: "NO", 12: "BE", 14: "DK FI FK FO GL NL SD", 15: "MK SI", 16: "AT BA EE KZ LT LU MN XK", 17: "CH HR LI LV",
+    18: "BG BH CR DE GB GE IE ME RS VA", 19: "AE GI IL IQ OM SO TL", 20: "AD CZ ES MD PK RO SA SE SK TN VG",
+    21: "AO CV GW LY MZ PT ST", 22: "IR IS TR", 23: "BI CF CG CM DJ DZ FR GA GQ GR IT KM MC MG MR SM TD TG",
+    24: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV", 25: "BR EG PS QA UA", 26: "JO KW MU YE", 27: "MT SC", 28: "LC", 29: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """An account number as long as its country has them, so that words after it stay out; of an unlisted country, as long as can be."""
+    listed = [rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n}}}" for n, countries in IBAN_LENGTHS.items()]
+    known = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
+    other = rf"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*listed, other])})(?![A-Za-z0-9])"
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -69,7 +86,7 @@ KINDS = (
          lambda m: F.length(_digits(m)).between(13, 19) & luhn(_digits(m)), 0.6, "card|visa|credit|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]",
          lambda m: F.length(_digits(m)).between(9, 15), 0.7, "phone|tel|call|mobile|fax|telefon"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+    Kind("iban", _iban_pattern(),
          lambda m: mod97(F.replace(m, F.lit(" "), F.lit(""))), 0.8, "iban|account|konto|compte|cuenta", 0.5),
     Kind("secret", r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64})(?![A-Za-z0-9])",
          lambda m: F.lit(True), 0.3, "token|key|secret|password|passwort", 0.5),

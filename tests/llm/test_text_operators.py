@@ -102,6 +102,14 @@ def test_personal_data_equals_plain_patterns(spark):
         "konto [IBAN].", "GB83 WEST 1234 5698 7654 32", "mail [EMAIL] or [IP]", None, ""]
 
 
+def test_account_numbers_end_where_their_country_ends_them(spark):
+    # made-up account data; the numbers are the usual specimens
+    texts = ["IBAN GB82 WEST 1234 5698 7654 32 BIC WESTGB2L", "GB82WEST12345698765432 2024", "DE89 3704 0044 0532 0130 00 BE68 5390 0754 7034 NO",
+             "NO93 8601 1117 947 A", "GB82 WEST 1234 5698 7654 321"]
+    assert [r.text for r in redact(table(spark, texts)).orderBy("doc_id").collect()] == [
+        "IBAN [IBAN] BIC WESTGB2L", "[IBAN] 2024", "[IBAN] [IBAN] NO", "[IBAN] A", texts[4]]
+
+
 def test_quality_measures_equal_brute_force(spark):
     for row in apply_quality_rules(table(spark, [*random_texts(["a", "b ", " ", "\n", "c ", "|", "d "], 300, 80), *ODD])).collect():
         text, found = row.text or "", row.quality_rules
