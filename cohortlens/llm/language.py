@@ -179,7 +179,7 @@ def language_samples(documents: DataFrame, text: str = "text", language: str = "
     are left out.
     """
     rows = documents.where(F.col(text).rlike(r"\p{L}") & F.col(language).isNotNull())
-    counts = {r[0]: r[1] for r in rows.groupBy(language).count().collect()}
+    counts = {r[0]: r[1] for r in rows.groupBy(language).agg(F.count_distinct(F.xxhash64(F.col(text), F.lit(1)))).collect()}
     if not counts:
         return []
     draw = F.pmod(F.xxhash64(F.col(text), F.lit(1)), F.lit(1 << 30)) / F.lit(float(1 << 30))

@@ -234,6 +234,12 @@ def test_language_model_on_held_out_texts():
     assert all(0 <= score <= 1 for _, score in model.label(["x", "é" * 5000]))
 
 
+def test_language_sample_does_not_shrink_with_copies(spark):
+    rows = [(f"text number {i} of few", "aa") for i in range(5)] * 2000 + [(f"another text {i}", "bb") for i in range(50)]
+    samples = language.language_samples(spark.createDataFrame(rows, "text string, lang string"), per_language=20)
+    assert Counter(name for _, name in samples) == {"aa": 5, "bb": 20}
+
+
 def test_backpropagation_matches_numeric_slopes():
     rng = np.random.default_rng(0)
     way = language.Direction.new(rng, 4, 2)
