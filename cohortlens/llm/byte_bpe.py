@@ -1,11 +1,11 @@
 """Byte-level BPE encoding and decoding of a text column.
 
-The merge table is compiled into a finite-state transducer whose states are the
-tokens: it can go from one token to another if merging would leave the two
-apart. It looks ahead by at most one longest token, goes on with the longest
-token that can follow, and takes a shorter one if that leads nowhere. There is
-one way through a piece of text, and it is the encoding. Transitions are
-determined when a text first needs them.
+A piece of text is encoded by longest match with backtracking. Two tokens can be
+neighbours if merging would leave them apart. After each token comes the longest
+one that can follow it; where none can, the token before is taken back for a
+shorter one, so no token is final before the piece ends. There is one way through
+a piece, and it is the encoding. Which tokens can be neighbours is worked out when
+a text first needs it.
 
 Decoding looks the bytes of every id up and turns them into text with an
 incremental UTF-8 state machine, so that characters split over tokens, or over
@@ -54,7 +54,7 @@ class TokenBytes(dict):
 
 
 class MergeTransducer:
-    """The merges of a rank table as a transducer from bytes to token ids, its transitions worked out lazily."""
+    """The merges of a rank table as the tokens that can follow each other, worked out lazily."""
 
     def __init__(self, ranks: dict[bytes, int]):
         missing = [b for b in range(256) if bytes([b]) not in ranks]
