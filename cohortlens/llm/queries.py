@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from ..session import table_path
 from .byte_bpe import byte_bpe
 from .decontaminate import find_contamination
+from .exact_copies import exact_copies
 from .html_text import extract_main_text
 from .language import identify, language_samples, train
+from .lexical_search import search
+from .phrases import collocations
 from .pii import personal_data, spans_as_text
 from .quality_rules import BASE_RULES, apply_quality_rules
 from .repeats import remove_repeats
@@ -99,3 +102,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = train(language_samples(documents.where(~held_out).select("text", "lang")))
     found = documents.select("doc_id", held_out.alias("held_out"), identify(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: the phrases whose words occur together more than apart."""
+    return collocations(_table(spark, folder, "documents").select("text", "lang"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the one that stays of all with the same text, white space aside."""
+    return exact_copies(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Per benchmark item: the ten documents that match its words best."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
