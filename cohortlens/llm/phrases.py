@@ -4,8 +4,9 @@ Phrases are found by partitioned mining. A phrase that is frequent overall is
 frequent in at least one shard of the texts, if the bound is lowered to the
 shard's part of all words. So each shard is mined completely at its own bound,
 the phrases that pass anywhere are candidates, and these are counted over all
-shards. With many shards the lowered bound is a single occurrence; then the
-complete lists of the shards are the counts, and mining them first is left out.
+shards. With many shards the lowered bound is a single occurrence, which all
+phrases of a shard pass. Their union is then exchanged as hash classes with
+counts, a few bytes each, and the phrases of frequent classes are candidates.
 What may be in a list is narrowed beforehand: a frequent phrase has frequent
 words, and one of three or four words has frequent pairs.
 """
@@ -35,6 +36,8 @@ WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
 #: With so many words for each occurrence of the bound, a shard's own bound is one.
 SHARD_WORDS = 500_000
 BITS, MAX_WORDS = 27, 400_000
+#: Hash classes of phrases: about one for each word, within these powers of two; those of one area are added up together.
+CLASS_BITS, AREA_BITS, AT_ONCE = (20, 29), 16, 1 << 23
 
 
 def _tokens(texts: list[str]) -> list[bytes]:
@@ -117,14 +120,19 @@ def _phrases(words: np.ndarray, frequent: BitSet, pairs: BitSet | None) -> tuple
     return [np.concatenate(column) for column in zip(*(keys for keys, _ in found))], np.concatenate([n for _, n in found])
 
 
-def _count_phrases(texts: DataFrame, salt: str, minimum: int, n_words: int, frequent: BitSet, pairs: BitSet | None = None) -> DataFrame:
-    """(w1 ... w4, n) of the phrases with at least `minimum` occurrences; w3 and w4 are 0 in shorter ones."""
-    context = texts.sparkSession.sparkContext
+class Miner:
+    """Lists the phrases of all shards of (language, text)."""
 
-    def lists(keep: Callable[[list[np.ndarray], np.ndarray, int], np.ndarray]) -> DataFrame:
-        sieves = context.broadcast((frequent, pairs))
+    def __init__(self, texts: DataFrame, salt: str, minimum: int, n_words: int, frequent: BitSet, pairs: BitSet | None = None):
+        self.texts, self.salt, self.minimum, self.n_words = texts, salt, minimum, n_words
+        self.context = texts.sparkSession.sparkContext
+        self.sieves = self.context.broadcast((frequent, pairs))
 
-        def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shards(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[list[np.ndarray], np.ndarray, int]]]:
+        """A function from batches to the phrases, their counts and the number of words of each shard."""
+        salt, sieves = self.salt, self.sieves
+
+        def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], np.ndarray, int]]:
             keys: dict[str, WordKeys] = {}
             for batch in (part for whole in batches for part in portions(whole, 1)):
                 shard = []
@@ -133,18 +141,72 @@ def _count_phrases(texts: DataFrame, salt: str, minimum: int, n_words: int, freq
                     tokens = _tokens(some)
                     shard += [np.fromiter(map(key_of.__getitem__, tokens), np.uint64, len(tokens)), np.zeros(1, np.uint64)]
                 words = np.concatenate(shard)
-                found, counts = _phrases(words, *sieves.value)
-                kept = keep(found, counts, int((words != 0).sum()))
-                yield pa.RecordBatch.from_arrays([*(pa.array(column[kept].view(np.int64)) for column in found), pa.array(counts[kept])], [*WORDS, "n"])
+                yield *_phrases(words, *sieves.value), int((words != 0).sum())
+
+        return mine
 
-        return texts.mapInArrow(mine, ", ".join(f"{name} bigint" for name in [*WORDS, "n"]))
+    def _listed(self, keep: Callable[[list[np.ndarray], np.ndarray, int], np.ndarray]) -> DataFrame:
+        mine = self.shards()
+
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for found, counts, size in mine(batches):
+                kept = keep(found, counts, size)
+                yield pa.RecordBatch.from_arrays([*(pa.array(column[kept].view(np.int64)) for column in found), pa.array(counts[kept])], [*WORDS, "n"])
 
-    keep = lambda found, counts, size: np.ones(len(counts), bool)
-    if n_words < minimum * SHARD_WORDS:
-        own_bound = lambda found, counts, size: counts * n_words >= minimum * size
-        candidates = context.broadcast(BitSet(lists(own_bound).select(_mixed_column().alias("key")), BITS))
-        keep = lambda found, counts, size: candidates.value.may_have(_mixed(found))
-    return lists(keep).groupBy(*WORDS).agg(F.sum("n").alias("n")).where(F.col("n") >= minimum).checkpoint()
+        return self.texts.mapInArrow(rows, ", ".join(f"{name} bigint" for name in [*WORDS, "n"]))
+
+    def _frequent_classes(self) -> BitSet:
+        """Hash classes whose phrases together reach the bound."""
+        bits = min(max(self.n_words.bit_length(), CLASS_BITS[0]), CLASS_BITS[1])
+        mine, minimum = self.shards(), self.minimum
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, size = [], 0
+            for found, counts, _ in mine(batches):
+                held.append((_mixed(found) >> np.uint64(64 - bits), counts))
+                size += len(counts)
+                if size >= AT_ONCE:
+                    yield areas(held)
+                    held, size = [], 0
+            if size:
+                yield areas(held)
+
+        def areas(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            places, counts = map(np.concatenate, zip(*held))
+            order = np.argsort(places)
+            places = places[order]
+            first = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+            places, counts = places[first], np.minimum(np.add.reduceat(counts[order], first), minimum).astype("<u4")
+            area = places >> np.uint64(AREA_BITS)
+            edges = np.append(np.flatnonzero(np.append(True, area[1:] != area[:-1])), len(area))
+            cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(area[edges[:-1]].astype(np.int64)), cut(places.astype("<u2")), cut(counts)], ["area", "places", "counts"])
+
+        def add_up(rows: pa.Table) -> pa.Table:
+            total = np.zeros(1 << AREA_BITS, np.int64)
+            for places, counts in zip(rows.column("places"), rows.column("counts")):
+                total[np.frombuffer(places.as_py(), "<u2")] += np.frombuffer(counts.as_py(), "<u4")
+            frequent = np.packbits(total >= minimum, bitorder="little").tobytes()
+            return pa.table({"area": rows.column("area")[:1], "frequent": pa.array([frequent])})
+
+        found = (self.texts.mapInArrow(count, "area bigint, places binary, counts binary").groupBy("area")
+                 .applyInArrow(add_up, "area bigint, frequent binary").toArrow())
+        words = np.zeros((1 << bits - AREA_BITS, 1 << AREA_BITS - 6), "<u8")
+        for area, frequent in zip(found.column("area"), found.column("frequent")):
+            words[area.as_py()] = np.frombuffer(frequent.as_py(), "<u8")
+        return BitSet(words.reshape(-1), bits)
+
+    def frequent_phrases(self) -> DataFrame:
+        """(w1 ... w4, n) of the phrases that reach the bound; w3 and w4 are 0 in shorter ones."""
+        n_words, minimum = self.n_words, self.minimum
+        if n_words < minimum * SHARD_WORDS:
+            own_bound = lambda found, counts, size: counts * n_words >= minimum * size
+            candidates = BitSet.of(self._listed(own_bound).select(_mixed_column().alias("key")), BITS)
+        else:
+            candidates = self._frequent_classes()
+        sent = self.context.broadcast(candidates)
+        listed = self._listed(lambda found, counts, size: sent.value.may_have(_mixed(found)))
+        return listed.groupBy(*WORDS).agg(F.sum("n").alias("n")).where(F.col("n") >= minimum).checkpoint()
 
 
 def _part(start: int, length: int) -> Column:
@@ -183,9 +245,9 @@ def collocations(documents: DataFrame, text: str = "text", language: str = "lang
     salt, words = _word_table(texts)
     n_words = words.agg(F.sum("n")).first()[0] or 0
     many = words.where(F.col("n") >= minimum)
-    frequent = BitSet(many.select("key"), BITS)
-    pairs = _count_phrases(texts, salt, minimum, n_words, frequent)
-    longer = _count_phrases(texts, salt, minimum, n_words, frequent, BitSet(pairs.select(_mixed_column().alias("key")), BITS))
+    frequent = BitSet.of(many.select("key"), BITS)
+    pairs = Miner(texts, salt, minimum, n_words, frequent).frequent_phrases()
+    longer = Miner(texts, salt, minimum, n_words, frequent, BitSet.of(pairs.select(_mixed_column().alias("key")), BITS)).frequent_phrases()
     phrases = pairs.unionByName(longer)
 
     zero = F.lit(0).cast("bigint")

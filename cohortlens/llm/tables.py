@@ -24,16 +24,20 @@ def portions(batch: pa.RecordBatch, text: int, size: int = PORTION) -> Iterator[
 
 
 class BitSet:
-    """Which leading `bits` bits the keys of a table have. It is of a fixed size; a fuller one only excludes less."""
+    """Which leading `bits` bits some keys have. It is of a fixed size; a fuller one only excludes less."""
 
-    def __init__(self, keys: DataFrame, bits: int):
+    def __init__(self, words: np.ndarray, bits: int):
+        self.words, self.shift = words.view(np.uint64), np.uint64(64 - bits)
+
+    @classmethod
+    def of(cls, keys: DataFrame, bits: int) -> "BitSet":
         """keys has one bigint column."""
-        place = F.shiftrightunsigned(F.col(keys.columns[0]), 64 - bits)
-        one = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(`{keys.columns[0]}`, {64 - bits}) & 63 as int))")
-        found = keys.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(one).alias("bits")).toArrow()
-        self.shift, self.words = np.uint64(64 - bits), np.zeros(1 << bits - 6, np.int64)
-        self.words[found.column("word").to_numpy()] = found.column("bits").to_numpy()
-        self.words = self.words.view(np.uint64)
+        name = keys.columns[0]
+        one = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(`{name}`, {64 - bits}) & 63 as int))")
+        found = keys.groupBy(F.shiftrightunsigned(name, 70 - bits).alias("word")).agg(F.bit_or(one).alias("bits")).toArrow()
+        words = np.zeros(1 << bits - 6, np.int64)
+        words[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+        return cls(words, bits)
 
     def may_have(self, keys: np.ndarray) -> np.ndarray:
         """False for keys (as unsigned 64-bit integers) that the table surely lacks."""
