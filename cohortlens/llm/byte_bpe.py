@@ -33,8 +33,10 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: The pieces of a chunk that are encoded separately.
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+")
-#: What a worker remembers: transitions, encoded pieces and encoded chunks. Beyond these it starts anew.
-MAX_TRANSITIONS, MAX_PIECES, MAX_CHUNKS = 1_000_000, 600_000, 600_000
+#: What a worker remembers: transitions, and bytes of encoded chunks and of encoded pieces each. Beyond these it starts anew.
+MAX_TRANSITIONS, MAX_BYTES = 600_000, 72 << 20
+#: Memory that an entry takes besides its characters and ids, in bytes.
+ENTRY_BYTES = 200
 #: So many bytes tell how far a token that begins with them can reach.
 PREFIX = 4
 NEVER = 1 << 60
@@ -53,7 +55,7 @@ class TokenBytes(dict):
         return b"\xff"
 
 
-class MergeTransducer:
+class LongestMatch:
     """The merges of a rank table as the tokens that can follow each other, worked out lazily."""
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -163,57 +165,71 @@ class Utf8Stream:
         return 0
 
 
-class EncodedChunks(dict):
-    """Ids of each chunk as consecutive 32-bit integers, worked out when first asked for."""
+class Remembered(dict):
+    """Ids of each string as consecutive 32-bit integers, worked out when first asked for and kept within `max_bytes`.
 
-    def __init__(self, transducer: MergeTransducer):
-        super().__init__()
-        self.encode, self.pieces = transducer.encode, {}
+    What was asked for since the first half of the room was full survives when the second half is.
+    """
 
-    def __missing__(self, chunk: str) -> bytes:
-        self[chunk] = ids = b"".join(map(self._piece, PIECE.findall(chunk)))
+    def __init__(self, work_out: Callable[[str], bytes], max_bytes: int = MAX_BYTES):
+        super().__init__()
+        self.work_out, self.half, self.bytes, self.before = work_out, max_bytes // 2, 0, {}
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.before.get(text)
+        if ids is None:
+            ids = self.work_out(text)
+        size = 4 * len(text) + len(ids) + ENTRY_BYTES
+        if self.bytes + size > self.half:
+            self.before, self.bytes = dict(self), 0
+            self.clear()
+        if size <= self.half:
+            self[text] = ids
+            self.bytes += size
         return ids
 
-    def _piece(self, piece: str) -> bytes:
-        known = self.pieces.get(piece)
-        if known is None:
-            if len(self.pieces) >= MAX_PIECES:
-                self.pieces.clear()
-            ids = self.encode(piece.encode())
-            known = self.pieces[piece] = struct.pack(f"<{len(ids)}i", *ids)
-        return known
-
 
-class Codec:
-    """Encodes and decodes whole texts; each worker process builds one and keeps it."""
-
-    kept: dict[int, "Codec"] = {}
+class Encoder:
+    """Encodes whole texts; each worker process builds one and keeps it."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.transducer = MergeTransducer(ranks)
-        self.chunks = EncodedChunks(self.transducer)
+        self.match = LongestMatch(ranks).encode
+        self.pieces = Remembered(self._piece)
+        self.chunks = Remembered(lambda chunk: b"".join(map(self.pieces.__getitem__, PIECE.findall(chunk))))
 
-    @classmethod
-    def of(cls, ranks: Broadcast) -> "Codec":
-        key = hash((len(ranks.value), tuple(list(ranks.value.items())[-50:])))
-        if key not in cls.kept:
-            cls.kept.clear()
-            cls.kept[key] = cls(ranks.value)
-        return cls.kept[key]
+    def _piece(self, piece: str) -> bytes:
+        ids = self.match(piece.encode())
+        return struct.pack(f"<{len(ids)}i", *ids)
 
     def encode(self, text: str) -> bytes:
         """The ids as consecutive 32-bit integers."""
-        if len(self.chunks) > MAX_CHUNKS:
-            self.chunks.clear()
         return b"".join(map(self.chunks.__getitem__, CHUNK.findall(text)))
 
+
+class Decoder:
+    """Decodes whole texts; it needs no more than the bytes of each token."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.token_bytes = TokenBytes({rank: token for token, rank in ranks.items()})
+
     def decode(self, ids: Iterable[int], block: int = 4096) -> str:
-        ids, stream, bytes_of = list(ids), Utf8Stream(), self.transducer.token_bytes.__getitem__
+        ids, stream, bytes_of = list(ids), Utf8Stream(), self.token_bytes.__getitem__
         out = [stream.feed(b"".join(map(bytes_of, ids[at:at + block])))
                for at in range(0, len(ids), block)]
         return "".join([*out, stream.feed(b"", last=True)])
 
 
+#: The last encoder and decoder of this process, with the rank table they were made for.
+_KEPT: dict[type, tuple[int, Encoder | Decoder]] = {}
+
+
+def _kept(kind: type, ranks: Broadcast) -> Encoder | Decoder:
+    key = hash((len(ranks.value), tuple(list(ranks.value.items())[-50:])))
+    if _KEPT.get(kind, (None,))[0] != key:
+        _KEPT[kind] = key, kind(ranks.value)
+    return _KEPT[kind][1]
+
+
 def byte_bpe(spark: SparkSession, rank_file: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
     """Column functions (encode, decode) for the vocabulary of a rank file.
 
@@ -227,15 +243,15 @@ def byte_bpe(spark: SparkSession, rank_file: str) -> tuple[Callable[[Column], Co
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec = Codec.of(ranks)
-        encoded = [codec.encode(text.as_py() or "") for text in texts]
+        encoder = _kept(Encoder, ranks)
+        encoded = [encoder.encode(text.as_py() or "") for text in texts]
         ends = np.cumsum([0, *map(len, encoded)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
 
     @F.arrow_udf("string")
     def decode_arrays(ids: pa.Array) -> pa.Array:
-        codec = Codec.of(ranks)
-        return pa.array([codec.decode(row.values.to_pylist()) for row in ids], pa.string())
+        decoder = _kept(Decoder, ranks)
+        return pa.array([decoder.decode(row.values.to_pylist()) for row in ids], pa.string())
 
     def decode(ids: Column) -> Column:
         # The expression between the two functions also keeps Spark from chaining them, which would encode twice.

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from cohortlens.llm import exact_copies as copies
-from cohortlens.llm import lexical_search, phrases
+from cohortlens.llm import phrases
 from cohortlens.llm.exact_copies import CountingQuotientFilter, exact_copies
 from cohortlens.llm.lexical_search import search
 from cohortlens.llm.phrases import collocations
@@ -122,8 +122,7 @@ def expected_hits(rows, items, top):
 
 
 @pytest.mark.parametrize("block_terms", [1, 100_000])
-def test_search_equals_brute_force(spark, monkeypatch, block_terms):
-    monkeypatch.setattr(lexical_search, "BLOCK_DOCUMENTS", 16)
+def test_search_equals_brute_force(spark, block_terms):
     rng = random.Random(9)
     words = [f"w{k}" for k in range(60)] + ["É", "A-b", "7"]
     make = lambda most: " ".join(words[min(int(rng.expovariate(0.1)), 62)] for _ in range(rng.randint(0, most)))
@@ -132,6 +131,6 @@ def test_search_equals_brute_force(spark, monkeypatch, block_terms):
     items = [(i, make(size)) for i, size in enumerate([3, 10, 30, 200, 400])] + [(7, None), (8, ""), (9, "nowhere"), (10, "w0")]
     documents = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, score int").repartition(4)
     benchmark = spark.createDataFrame(items + items[:2], "item_id int, text string")
-    found = search(documents, benchmark, block_terms=block_terms).collect()
+    found = search(documents, benchmark, block_terms=block_terms, block_documents=16).collect()
     assert sorted(map(tuple, found)) == sorted(expected_hits(rows, items, 10))
     assert search(documents.limit(0), benchmark).isEmpty() and search(documents, benchmark.limit(0)).isEmpty()

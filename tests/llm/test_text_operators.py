@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import sys
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cohortlens.llm import html_text, language
-from cohortlens.llm.byte_bpe import Codec, Utf8Stream, byte_bpe, read_ranks
+from cohortlens.llm.byte_bpe import Decoder, Encoder, Remembered, Utf8Stream, byte_bpe, read_ranks
 from cohortlens.llm.decontaminate import find_contamination
 from cohortlens.llm.pii import personal_data, redact, spans_as_text
 from cohortlens.llm.quality_rules import apply_quality_rules
@@ -44,15 +45,23 @@ def test_bpe_equals_the_reference_tokenizer_and_round_trips(spark):
     ranks = read_ranks(RANKS)
     expected = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = random_texts("aaaabbeeth  \n\t\x1c\x85\xa0 ''sdrellmvé漢字🎉0123456789²½_-!?.…=#́﻿", 3000, 40)
-    codec = Codec(ranks)
+    encoder, decoder = Encoder(ranks), Decoder(ranks)
     for text in [*texts, " " * 300 + "a" * 5000]:
-        ids = np.frombuffer(codec.encode(text), "<i4").tolist()
-        assert ids == expected.encode_ordinary(text) and codec.decode(ids, block=3) == text
+        ids = np.frombuffer(encoder.encode(text), "<i4").tolist()
+        assert ids == expected.encode_ordinary(text) and decoder.decode(ids, block=3) == text
     encode, decode = byte_bpe(spark, RANKS)
     rows = table(spark, ODD).withColumn("ids", encode("text")).withColumn("back", decode("ids")).collect()
     assert all(r.back == (r.text or "") for r in rows)
 
 
+def test_remembered_chunks_stay_within_their_bytes():
+    chunks, most = Remembered(lambda chunk: chunk.encode() * 4, max_bytes=50_000), 0
+    for i in range(5000):
+        assert chunks[f" word{i}"] == f" word{i}".encode() * 4
+        most = max(most, sum(map(sys.getsizeof, [*chunks, *chunks.values(), *chunks.before, *chunks.before.values()])))
+    assert 0 < most <= 50_000 and len(chunks["é" * 50_000]) == 400_000 and chunks.bytes <= 50_000
+
+
 def test_utf8_stream_keeps_unfinished_characters():
     data, stream = "é漢🎉a".encode(), Utf8Stream()
     assert "".join(stream.feed(data[i:i + 1]) for i in range(len(data))) == "é漢🎉a"
@@ -122,8 +131,8 @@ def test_quality_measures_equal_brute_force(spark):
         assert found.n_symbols == len(re.findall(r"[#*$%&|<>]", text)) and ("too few words" in found.failed) == (len(words) < 50)
 
 
-@pytest.mark.parametrize("window", [1, 4, 12, 35])
-def test_repeats_equal_brute_force(spark, window):
+@pytest.mark.parametrize("window, name_bits", [(1, 64), (4, 64), (12, 64), (35, 64), (12, 2)])  # of 2 bits, most names are those of several windows
+def test_repeats_equal_brute_force(spark, window, name_bits):
     rng = random.Random(window)
     make = lambda n: [f"w{rng.randrange(40)}" for _ in range(n)]
     passage = make(3 * window)
@@ -131,7 +140,7 @@ def test_repeats_equal_brute_force(spark, window):
     texts += texts[:2] + ODD
     split = [WORD.findall(t or "") for t in texts]
     count = Counter(tuple(w[i:i + window]) for w in split for i in range(len(w) - window + 1))
-    for row in remove_repeats(table(spark, texts), window=window, filter_bits=12).collect():
+    for row in remove_repeats(table(spark, texts), window=window, filter_bits=12, name_bits=name_bits).collect():
         words = split[row.doc_id]
         gone = {i + k for i in range(len(words) - window + 1) if count[tuple(words[i:i + window])] > 1 for k in range(window)}
         assert tuple(row.repeats) == (len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone))
@@ -211,6 +220,20 @@ def test_main_text_leaves_page_furniture_out():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p") == ""
 
 
+def test_main_text_keeps_short_paragraphs_and_articles_named_by_topic_or_state():
+    words = lambda n: " ".join(f"word{i}" for i in range(n))
+    menu = "<div><ul><li><a href=/>Home</a><li><a href=/n>All news</a><li><a href=/c>Contact us</a></ul></div>"
+    body = f"<h1>A title</h1><p>{words(25)}</p><p>{words(24)}</p>"
+    expected = f"A title\n\n{words(25)}\n\n{words(24)}"
+    assert html_text.main_text(f"<body>{body}</body>") == html_text.main_text(f"<body>{menu}{body}{menu}<p>Our company</body>") == expected
+    assert html_text.main_text(f"<p>{words(30)}<p>{words(20)}") == f"{words(30)}\n\n{words(20)}"
+    assert html_text.main_text(f"<body>{menu}{menu}</body>") == ""
+    for name in ("post category-cookies", "comments-open", "category-social", "tag-ads"):
+        for tag in ("article", "div"):
+            assert html_text.main_text(f"<body>{menu}<{tag} class='{name}'>{body}</{tag}></body>") == expected
+    assert html_text.main_text(f"<body>{menu}<article>{body}</article><div class='cookie-notice ads'><p>{words(40)}</div></body>") == expected
+
+
 @pytest.mark.parametrize("wrapper", ["form id=aspnetForm", "div class='has-sidebar'", "div class=content-sidebar-wrap"])
 def test_main_text_of_pages_in_a_wrapper(wrapper):
     story = "The ferry left the harbour late because a crane had blocked the only road to the pier since early morning. " \
@@ -232,6 +255,7 @@ def test_language_model_on_held_out_texts():
     assert [found for found, _ in model.label([t for t, _ in texts[60:]])] == [k for _, k in texts[60:]]
     assert model.label([None, "", "123 !"]) == [("und", 0.0)] * 3
     assert all(0 <= score <= 1 for _, score in model.label(["x", "é" * 5000]))
+    assert language.train([]).label(["some text", None]) == [("und", 0.0)] * 2
 
 
 def test_language_sample_does_not_shrink_with_copies(spark):
@@ -280,3 +304,25 @@ def test_pipeline_keeps_different_texts_that_share_or_lack_an_id(spark):
     assert kept.columns == documents.columns
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
         [(None, texts[0]), (None, texts[3]), (4, texts[1]), (4, texts[2]), (9, None)], key=str)
+
+
+def test_pipeline_drops_and_keeps_what_each_stage_is_for(spark, scratch):
+    """Made-up documents: junk, near copies, a benchmark passage, personal data, and rows without text."""
+    rng = random.Random(11)
+    prose = lambda n: " ".join(f"word{rng.randrange(3000)}" for _ in range(n))
+    question = prose(40)
+    texts = [prose(120) for _ in range(60)] + ["buy### " * 80] * 20 + [prose(120) + f" write to someone{i}@mail.example today" for i in range(3)]
+    texts += [texts[0], texts[1].upper(), f"{prose(30)} {question}", None, ""]
+    rows = [(i, t, "en", f"host{i % 3}", len(t or "")) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, int(i < 60)) for i in range(80)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, question)], "item_id int, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    found = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch).collect()}
+    assert set(found) == {*range(60), 80, 81, 82, 86}  # the junk, the copies 83 and 84, the passage 85 and the second of two empty texts are gone
+    assert found[86].ids == [] and found[86].n_tokens == 0
+    decode = Decoder(read_ranks(RANKS)).decode
+    assert decode(found[5].ids) == texts[5] and decode(found[80].ids) == re.sub(r"\S+@\S+", "[EMAIL]", texts[80])
+    spark.read.parquet(f"{scratch}/documents.parquet").limit(0).write.parquet(f"{scratch}/none/documents.parquet")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{scratch}/{name}.parquet").write.parquet(f"{scratch}/none/{name}.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch}/none").isEmpty()
