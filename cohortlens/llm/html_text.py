@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -28,9 +29,14 @@ NESTING_TAGS = frozenset("article aside div footer form header main nav section
 ARTICLE_TAGS = frozenset(("article", "main"))
 
 
+#: Attributes that name an element, and names that tell the topic or the state of what is in it rather than its part in the page.
+NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+TOPIC_OR_STATE = re.compile(r"(?:category|tag|topic|status|type|format|has|is|no|with|without)[-_].*|.*[-_](?:open|closed|enabled|disabled|on|off)", re.I)
+
+
 def _names(words: str) -> re.Pattern:
-    """Finds attributes that name an element by one of these words."""
-    return re.compile(rf"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:{words})(?![a-z])""", re.I)
+    """Finds one of these words in a name."""
+    return re.compile(rf"(?<![a-z])(?:{words})(?![a-z])", re.I)
 
 
 #: Places of page furniture, with the tags and names that mark it. No article begins in an ASIDE. One may begin in a
@@ -44,15 +50,35 @@ FURNITURE = (
 )
 
 FEATURES = ("place", "words", "links", "words_before", "links_before", "words_after", "links_after")
-#: Labelled blocks: place (1 in an article, below 0 in page furniture, 0 in neither), words and link density of the
-#: block, of the one before and of the one after, and whether the block belongs to the main text.
-LABELLED = (
-    (1, 60, 0.0, 12, 0.0, 45, 0.0, 1), (1, 3, 0.0, 60, 0.0, 50, 0.0, 1), (1, 9, 0.0, 1, 1.0, 80, 0.0, 1), (1, 4, 1.0, 30, 0.1, 3, 1.0, 1),
-    (1, 1, 0.0, 0, 0.0, 0, 0.0, 1), (-1, 2, 1.0, 2, 1.0, 2, 1.0, 0), (-1, 40, 0.0, 2, 1.0, 9, 0.0, 0), (-1, 6, 0.0, 80, 0.0, 0, 0.0, 0),
-    (-1, 70, 0.1, 60, 0.0, 65, 0.0, 0), (-1, 6, 0.0, 2, 1.0, 70, 0.0, 0), (-1, 75, 0.0, 3, 0.0, 60, 0.0, 0), (-1, 30, 0.0, 50, 0.0, 45, 0.0, 0),
-    (-1, 90, 0.0, 0, 0.0, 8, 0.0, 0), (0, 55, 0.0, 9, 0.0, 70, 0.0, 1), (0, 80, 0.1, 60, 0.0, 3, 1.0, 1), (0, 35, 0.0, 2, 1.0, 40, 0.1, 1),
-    (0, 8, 0.0, 3, 1.0, 65, 0.0, 1), (0, 5, 0.0, 50, 0.0, 45, 0.0, 1), (0, 2, 1.0, 2, 1.0, 3, 1.0, 0), (0, 3, 1.0, 1, 1.0, 60, 0.0, 0),
-    (0, 25, 0.9, 30, 0.0, 20, 0.8, 0), (0, 6, 0.0, 3, 1.0, 4, 1.0, 0), (0, 7, 0.0, 5, 0.5, 0, 0.0, 0), (0, 4, 0.0, 6, 0.0, 5, 0.0, 0),
+#: Labelled blocks of made-up pages of many kinds. Each block is given as its words, or as words/linked words, with a plus
+#: if it belongs to the main text; a- marks blocks in an article and f- those in page furniture.
+LABELLED_PAGES = (
+    "f-2/2 f-1/1 f-40 f-9 a-8+ a-60+ a-3+ a-45/4+ a-4/4+ a-1+ a-70+ f-6 f-30/1 f-12/12 f-75 f-3",
+    "f-3/3 f-25/20 a-5+ a-2+ a-12+ a-9/9+ a-31+ a-2/1+ f-80/2 f-55 f-7/7 f-1",
+    "2/2 2/2 3/3 2/2 9+ 4+ 60+ 45+ 80/4+ 12+ 55+ 3/3 4/4 3/3 5",
+    "4/4 1/1 1/1 1/1 6+ 25+ 25+ 31/2+ 18+ 2/2 2/2 7",
+    "3+ 25+ 25+",
+    "5+ 14+ 9+ 11+",
+    "1+ 6+ 3+",
+    "16/1 2/2 2/2 3/3 7+ 90+ 40/3+ 66+ 21+ 2/2 1/1 4",
+    "1/1 2/2 3/3 2/2 2/2 4/4 3/3 5+ 30/2+ 3+ 22+ 7+ 9+ 40/5+ 2/2 3/3",
+    "2/2 2/2 4+ 35+ 1+ 3+ 4+ 3+ 5+ 2+ 1+ 14+ 17+ 22+ 9+ 3/3 3/3 6",
+    "2/2 2/2 6/6 8/8 7/7 9/9 5/5 6/6 12/12 10/10 3/3 4",
+    "3/3 3/3 2+ 7+ 28+ 6+ 33/3+ 9+ 19+ 1/1 2/2 8",
+    "20/1 1/1 1/1 4+ 12+ 110/6+ 3/3 3/3 2/2 11/3",
+    "2/2 5+ 8+ 7+ 10+ 6+ 2/2",
+    "6/5 9/7 4/4 11+ 48+ 52/20+ 37+ 5/5 9/8 6/6 3",
+    "1/1 1/1 2/2 10+ 2+ 73+ 4+ 5+ 6+ 81+ 14/12 13/12 15/15 9",
+    "8+ 120+ 95/10+ 130+ 60/25+ 3/3 2/2 2/2",
+    "4/4 3/3 5/5 4/4 7/7 6/6",
+    "13/1 3/3 3/3 6+ 19+ 27+ 16+ 1/1 5",
+    "2/2 7+ 15+ 24/2+ 4+ 11+ 20+ 8/8 7/7 9/9 6/6 2",
+    "40+ 33+ 25+ 52/4+",
+    "15+ 20+ 18+ 2/2 2/2",
+    "12/1+ 64+ 31+ 3/3",
+    "26+ 5+ 38+ 1/1 1/1 6",
+    "70+",
+    "18/2 1/1 2/2 1/1 12+ 44+",
 )
 
 
@@ -86,15 +112,29 @@ def grow_tree(x: np.ndarray, y: np.ndarray) -> tuple | bool:
     return feature, float(bound), grow_tree(x[low], y[low]), grow_tree(x[~low], y[~low])
 
 
+def _with_neighbours(blocks: list[Block]) -> Iterator[tuple[float, ...]]:
+    """The FEATURES of each block."""
+    none = Block("", 0, 0, 0.0)
+    for before, block, after in zip([none, *blocks], blocks, [*blocks[1:], none]):
+        yield block.place, block.words, block.links, before.words, before.links, after.words, after.links
+
+
 @cache
 def article_tree() -> tuple | bool:
-    table = np.array(LABELLED, float)
-    return grow_tree(table[:, :-1], table[:, -1])
+    rows, truth = [], []
+    for page in LABELLED_PAGES:
+        blocks = []
+        for place, words, linked, main in re.findall(r"(?:([af])-)?([0-9]+)(?:/([0-9]+))?([+]?)", page):
+            blocks.append(Block("", {"a": 1, "f": -1, "": 0}[place], int(words), int(linked or 0) / int(words)))
+            truth.append(main == "+")
+        rows += _with_neighbours(blocks)
+    return grow_tree(np.array(rows, float), np.array(truth))
 
 
 def _place_in(name: str, attributes: str, place: int) -> int:
     """The place inside an element that lies in `place`."""
-    furniture = next((kind for kind, tags, names in FURNITURE if name in tags or names.search(attributes)), 0)
+    named = " ".join(word for values in NAMING.findall(attributes) for word in "".join(values).split() if not TOPIC_OR_STATE.fullmatch(word))
+    furniture = next((kind for kind, tags, names in FURNITURE if name in tags or names.search(named)), 0)
     if name in ARTICLE_TAGS and place > ASIDE and furniture in (0, WRAPPER):
         return 1
     return min(place, furniture) if furniture else place
@@ -148,9 +188,8 @@ def blocks_of(page: str) -> list[Block]:
 
 
 def _article_blocks(blocks: list[Block]) -> list[str]:
-    none, kept = Block("", 0, 0, 0.0), []
-    for before, block, after in zip([none, *blocks], blocks, [*blocks[1:], none]):
-        features = (block.place, block.words, block.links, before.words, before.links, after.words, after.links)
+    kept = []
+    for block, features in zip(blocks, _with_neighbours(blocks)):
         branch = article_tree()
         while isinstance(branch, tuple):
             feature, bound, low, high = branch
