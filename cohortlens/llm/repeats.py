@@ -12,31 +12,43 @@ full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .columns import unused_name
+from .tables import portions
 
 NOWHERE = np.uint64(0xFFFFFFFFFFFFFFFF)
 FILTER_BITS = 27
 MAX_WORDS = 400_000
-PORTION = 4 << 20
 
 
 class WordHashes(dict):
-    """XXH64 of words, remembered up to MAX_WORDS."""
+    """Numbers of words, under which `hashes` has two independent 64-bit hashes of each; forgotten beyond MAX_WORDS."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.hashes: tuple[list[int], list[int]] = ([], [])
 
     def __missing__(self, word: bytes) -> int:
+        found = self[word] = len(self)
+        for seed, hashes in enumerate(self.hashes):
+            hashes.append(xxhash.xxh64_intdigest(word, seed))
+        return found
+
+    def of(self, words: Iterable[bytes], count: int) -> list[np.ndarray]:
+        """Both hashes of all words."""
         if len(self) >= MAX_WORDS:
             self.clear()
-        found = self[word] = xxhash.xxh64_intdigest(word)
-        return found
+            self.hashes = ([], [])
+        numbers = np.fromiter(map(self.__getitem__, words), np.int64, count)
+        return [np.array(hashes, np.uint64)[numbers] for hashes in self.hashes]
 
 
 WORD_HASHES = WordHashes()
@@ -87,16 +99,6 @@ def _borders(words: np.ndarray, first: np.ndarray, rounds: int) -> np.ndarray:
     return at
 
 
-def _portions(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about PORTION bytes of text, which bounds the arrays made of them."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    at = 0
-    while at < len(batch):
-        stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + PORTION, "right")))
-        yield batch.slice(at, stop - at)
-        at = stop
-
-
 class Windows:
     """All windows of a batch of texts: the place each is filed under, and its name."""
 
@@ -104,17 +106,17 @@ class Windows:
         margin, rounds = length // 5, max(0, (length + 1).bit_length() - 3)
         split = [(t or "").encode().split() for t in texts]
         self.sizes = np.array([len(w) for w in split], np.int64)
-        words = np.fromiter((WORD_HASHES[w] for part in split for w in part), np.uint64, int(self.sizes.sum()))
+        words, others = WORD_HASHES.of(chain.from_iterable(split), int(self.sizes.sum()))
         ends = np.cumsum(self.sizes)
         self.document = np.repeat(np.arange(len(split)), self.sizes)
         self.place_of_word = np.arange(len(words)) - np.repeat(ends - self.sizes, self.sizes)
         count = len(words) - length + 1
-        self.names = self.keys = self.places = np.empty(0, np.uint64)
+        self.names = self.checks = self.keys = self.places = np.empty(0, np.uint64)
         self.valid = np.empty(0, bool)
         if count < 1:
             return
         self.valid = self.document[:count] == self.document[length - 1:]
-        self.names = _span_names(words, length)
+        self.names, self.checks = _span_names(words, length), _span_names(others, length)
         around = np.full(len(words) + 1, NOWHERE)  # name of the words round each border, where they are all of one document
         borders = _borders(words, self.place_of_word == 0, rounds)
         borders = borders[(borders >= margin) & (borders + margin <= len(words))]
@@ -133,7 +135,7 @@ class Windows:
 def _repeated_places(texts: DataFrame, length: int, filter_bits: int) -> np.ndarray:
     """A bit for each hash range of places: whether it has a place that occurs twice. Its size is fixed."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in _portions(whole, 0)):
+        for batch in (part for whole in batches for part in portions(whole, 0)):
             places, counts = np.unique(Windows(batch.column(0).to_pylist(), length).places, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(places.view(np.int64)), pa.array(counts)], ["place", "n"])
 
@@ -147,15 +149,16 @@ def _repeated_places(texts: DataFrame, length: int, filter_bits: int) -> np.ndar
 
 
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text: str = "text", into: str = "repeats",
-                   window: int = 35, filter_bits: int = FILTER_BITS) -> DataFrame:
+                   window: int = 35, filter_bits: int = FILTER_BITS, name_bits: int = 64) -> DataFrame:
     """documents with a struct column `into`: n_words, n_removed and kept, the text without repeated passages.
 
     Words are split at ASCII white space. A word is removed if it lies in a
     window of `window` words that also starts anywhere else, in the same
     document or another one; all copies are removed, judged on the input. kept
     has the other words, joined by blanks. Null and empty texts have no words.
-    Repeated rows are copies of each other. Windows are compared by 64-bit
-    hashes. The filter of places that occur twice has 2**filter_bits bits
+    Repeated rows are copies of each other. Windows are the same if two
+    independent hashes of 64 bits are; name_bits is what is used of the first
+    one. The filter of places that occur twice has 2**filter_bits bits
     whatever the size of the input; a fuller one only lets more windows be
     compared. A column `into` is replaced; all others stay.
     """
@@ -167,24 +170,27 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text: str =
     repeated = spark.sparkContext.broadcast(_repeated_places(documents.select(text), window, filter_bits))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in _portions(whole, 1)):
+        for batch in (part for whole in batches for part in portions(whole, 1)):
             found = Windows(batch.column(1).to_pylist(), window)
             at = np.flatnonzero(found.valid)
             bit = found.keys[at] >> np.uint64(63 - filter_bits)
             at = at[repeated.value[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1]
-            names, places, counts = np.unique(found.names[at], return_inverse=True, return_counts=True)
-            here, known = batch.column(0).to_numpy()[found.document[at]], counts[places] > 1
-            twice = names[counts > 1]
+            names, checks = found.names[at] >> np.uint64(64 - name_bits), found.checks[at]
+            order = np.lexsort((checks, names))
+            at, names, checks = at[order], names[order].view(np.int64), checks[order].view(np.int64)
+            first = np.flatnonzero(np.append(True, (names[1:] != names[:-1]) | (checks[1:] != checks[:-1]))[:len(at)])
+            counts = np.diff(np.append(first, len(at)))
+            here, known, twice = batch.column(0).to_numpy()[found.document[at]], np.repeat(counts, counts) > 1, first[counts > 1]
             none = pa.nulls(len(twice), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([np.where(known, here, found.names[at].view(np.int64)), twice.view(np.int64)])),
+                [pa.array(np.concatenate([np.where(known, here, names), names[twice]])), pa.array(np.concatenate([np.where(known, 0, checks), checks[twice]])),
                  pa.concat_arrays([pa.array(here), none]), pa.concat_arrays([pa.array(found.place_of_word[at]), none]),
-                 pa.array(np.concatenate([1 + known, np.full(len(twice), 2)]))], ["window", "document", "start", "n"])
+                 pa.array(np.concatenate([1 + known, np.full(len(twice), 2)]))], ["window", "check", "document", "start", "n"])
 
     # Windows that occur twice in one portion of a task are settled there: they are dealt out by document, and one
     # row tells the other tasks. A passage that very many documents share thus gives a row for each portion only.
-    windows = keyed.select(key, text).mapInArrow(compare, "window bigint, document bigint, start bigint, n bigint")
-    repeated_windows = (windows.withColumn("n", F.sum("n").over(Window.partitionBy("window")))
+    windows = keyed.select(key, text).mapInArrow(compare, "window bigint, check bigint, document bigint, start bigint, n bigint")
+    repeated_windows = (windows.withColumn("n", F.sum("n").over(Window.partitionBy("window", "check")))
                         .where("n > 1 and document is not null"))
     by_document = repeated_windows.groupBy(F.col("document").alias(key)).agg(F.collect_list(F.col("start").cast("int")).alias(starts))
 
