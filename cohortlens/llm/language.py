@@ -112,7 +112,7 @@ class LanguageModel:
 
     def label(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The language of each text and its mean probability."""
-        raw = [t.encode() if t and LETTER.search(t) else b"" for t in texts]
+        raw = [t.encode() if t and self.languages and LETTER.search(t) else b"" for t in texts]
         counts = np.array([-(-len(r) // BLOCK) for r in raw])
         data = np.frombuffer(b"".join([r.ljust(n * BLOCK, b"\0") for r, n in zip(raw, counts)]), np.uint8).reshape(-1, BLOCK)
         sizes = np.full(len(data), BLOCK)
@@ -138,13 +138,16 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def train(samples: list[tuple[str, str]], steps: int = 300, batch: int = 256, seed: int = 7) -> LanguageModel:
-    """A model from (text, language) pairs; every batch draws the languages evenly and a random block of each text."""
+    """A model from (text, language) pairs; every batch draws the languages evenly and a random block of each text.
+
+    Without pairs the model knows no language and leaves every text undetermined.
+    """
     rng = np.random.default_rng(seed)
     languages = sorted({language for _, language in samples})
-    if not languages:
-        raise ValueError("no text with a known language to learn from")
     texts = [[t.encode() for t, language in samples if language == name] for name in languages]
     model = LanguageModel(languages, *(Direction.new(rng, HIDDEN, len(languages)) for _ in range(2)), np.zeros(len(languages), np.float32))
+    if not languages:
+        return model
     weights = [*model.forward.weights(), *model.backward.weights(), model.bias]
     mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for step in range(1, steps + 1):
