@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from .columns import unused_name
+from .columns import let, unused_name
+from .tables import join_groups
 
 #: Measures of a text and the bounds of their bins.
 MEASURES = {"symbols": (0.002, 0.01, 0.03, 0.1), "exclamations": (0.002, 0.01, 0.03, 0.1), "vocabulary": (0.5, 0.6, 0.7, 0.78, 0.85)}
@@ -35,9 +36,11 @@ def _binned(text: Column) -> Column:
     values = {
         "symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>{}\\]+", "")) / size,
         "exclamations": F.length(F.regexp_replace(text, "[^!]+", "")) / size,
-        "vocabulary": F.log(F.size(F.array_distinct(words)) + F.lit(10)) / F.log(F.size(words) + F.lit(10)),
+        "vocabulary": let(words, lambda w: F.log(F.size(F.array_distinct(w)) + F.lit(10)) / F.log(F.size(w) + F.lit(10))),
     }
-    return F.array(*[sum([(values[name] > bound).cast("int") for bound in bounds], F.lit(0)) for name, bounds in MEASURES.items()])
+    # Filters do not share common parts of an expression, so each measure is worked out once by itself.
+    bins_below = lambda bounds: lambda value: sum([(value > bound).cast("int") for bound in bounds], F.lit(0))
+    return F.array(*[let(values[name], bins_below(bounds)) for name, bounds in MEASURES.items()])
 
 
 def _fit_evidence(profile: DataFrame) -> list[float]:
@@ -68,7 +71,8 @@ def _evidence(bins: Column, ratios: list[float]) -> Column:
     place = F.lit(0)
     for measure in range(len(MEASURES)):
         place = place * BINS + F.get(bins, F.lit(measure))
-    return F.get(F.array(*map(F.lit, ratios)), place)
+    # Never null: Spark would else look for nulls before a filter on the result, and work out the measures once more for it.
+    return F.coalesce(F.get(F.array(*map(F.lit, ratios)), place), F.lit(0.0))
 
 
 def _probability(share: Column, evidence: Column) -> Column:
@@ -115,10 +119,13 @@ def rate_documents(documents: DataFrame, labels: DataFrame, host: Column, path:
     paths = paths.join(hosts.select("host", F.col("share").alias("host_share")), "host")
     paths = _shrunk(paths, F.col("host_share"))
 
-    names = [unused_name(documents, name) for name in ("site_host", "site_path", "site_share", "text_evidence")]
-    sites = paths.select(F.col("host").alias(names[0]), F.col("path").alias(names[1]), F.col("share").alias(names[2]))
-    rows = documents.withColumns({names[0]: site[0], names[1]: site[1], names[3]: _evidence(_binned(F.col(text)), ratios)})
-    probability = _probability(F.col(names[2]), F.col(names[3]))
-    return rows.join(sites, names[:2]).withColumn(into, F.struct(
-        F.col(names[3]).alias("evidence"), F.col(names[2]).alias("site_share"), probability.alias("probability"),
-        (probability >= threshold).alias("good"))).drop(*names)
+    names = [unused_name(documents, name) for name in ("site_host", "site_path", "site_share", "site_size")]
+    sites = paths.select(F.col("host").alias(names[0]), F.col("path").alias(names[1]), F.col("share").alias(names[2]), F.col("n").alias(names[3])).checkpoint()
+    total = profile.agg(F.sum("n")).first()[0] or 0
+    rows = documents.withColumns({names[0]: site[0], names[1]: site[1]})
+    # At most 1000 sites have a thousandth of all documents; their documents are not brought together.
+    placed = join_groups(rows, sites, names[:2], F.col(names[3]) * 1000 >= total)
+    evidence, share = _evidence(_binned(F.col(text)), ratios), F.coalesce(F.col(names[2]), overall)
+    probability = _probability(share, evidence)
+    return placed.withColumn(into, F.struct(evidence.alias("evidence"), share.alias("site_share"), probability.alias("probability"),
+                                            (probability >= threshold).alias("good"))).drop(*names)
