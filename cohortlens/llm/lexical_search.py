@@ -62,10 +62,10 @@ class Postings:
         self.terms, self.places = np.divmod(pairs, len(texts))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], text: int, size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), BLOCK_DOCUMENTS):
-            yield from portions(batch.slice(start, BLOCK_DOCUMENTS), text)
+        for start in range(0, len(batch), size):
+            yield from portions(batch.slice(start, size), text)
 
 
 class Block:
@@ -129,7 +129,7 @@ class Block:
 
 
 def search(documents: DataFrame, items: DataFrame, item_id: str = "item_id", item_text: str = "text", id_column: str = "doc_id", text: str = "text",
-           top: int = 10, block_terms: int = BLOCK_TERMS) -> DataFrame:
+           top: int = 10, block_terms: int = BLOCK_TERMS, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
     """(item_id, rank, id, score): the `top` documents of each item.
 
     Terms are runs of letters, digits and characters outside ASCII, with A-Z
@@ -148,7 +148,7 @@ def search(documents: DataFrame, items: DataFrame, item_id: str = "item_id", ite
     for block in _item_blocks(items, item_id, item_text, block_terms):
         numbered = spark.createDataFrame([(listed + k, item) for k, (item, _) in enumerate(block)],
                                          StructType([StructField("number", LongType()), StructField("item", items.schema[item_id].dataType)]))
-        best = _best_of_tasks(rows, [terms for _, terms in block], listed, top).join(F.broadcast(numbered), "number")
+        best = _best_of_tasks(rows, [terms for _, terms in block], listed, top, block_documents).join(F.broadcast(numbered), "number")
         found = best if found is None else found.unionByName(best)
         listed += len(block)
     if found is None:
@@ -161,7 +161,7 @@ def _term_counts(documents: DataFrame, vocabulary: Broadcast) -> tuple[int, int,
     """Documents with a term, all terms, and for each query term the documents that have it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(vocabulary.value) + 2, np.int64)
-        for batch in _blocks(batches, 0):
+        for batch in _blocks(batches, 0, BLOCK_DOCUMENTS):
             postings = Postings(batch.column(0), vocabulary.value)
             total[:-2] += np.bincount(postings.terms, minlength=len(total) - 2)
             total[-2:] += ((postings.sizes > 0).sum(), postings.sizes.sum())
@@ -173,7 +173,7 @@ def _term_counts(documents: DataFrame, vocabulary: Broadcast) -> tuple[int, int,
     return found.pop(len(vocabulary.value), 0), found.pop(len(vocabulary.value) + 1, 0), found
 
 
-def _best_of_tasks(documents: DataFrame, items: list[Counter], first: int, top: int) -> DataFrame:
+def _best_of_tasks(documents: DataFrame, items: list[Counter], first: int, top: int, block_documents: int) -> DataFrame:
     """(number, id, score) of the best documents that each task finds for each item; numbers begin at `first`."""
     context = documents.sparkSession.sparkContext
     vocabulary = context.broadcast({term: number for number, term in enumerate({t: None for terms in items for t in terms})})
@@ -188,7 +188,7 @@ def _best_of_tasks(documents: DataFrame, items: list[Counter], first: int, top:
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: list[list[tuple]] = [[] for _ in sent.value]
         kind = pa.int64()
-        for batch in _blocks(batches, 1):
+        for batch in _blocks(batches, 1, block_documents):
             kind, postings = batch.column(0).type, Postings(batch.column(1), vocabulary.value)
             if not len(postings.terms):
                 continue
