@@ -27,10 +27,6 @@ def strict_date(c: str | Column) -> Column:
     return F.when(ok, parsed)
 
 
-def is_iso_date(c: str | Column) -> Column:
-    return strict_date(c).isNotNull()
-
-
 def nan_to_null(c: str | Column) -> Column:
     return F.nanvl(col(c), F.lit(None).cast("double"))
 
@@ -65,12 +61,3 @@ def encode_flag(c: str | Column, true_values=("Yes", "M"), false_values=("No", "
     """Exact text match: true values give 1, false values 0, anything else null."""
     c = col(c)
     return F.when(c.isin(*true_values), F.lit(1)).when(c.isin(*false_values), F.lit(0)).cast("int")
-
-
-def first_range_bin(value: Column, ranges: list[tuple[float, float, float]], default: float) -> Column:
-    """Value of the first (lo, hi, bin) range with lo <= value <= hi; default otherwise (null included)."""
-    expr = None
-    for lo, hi, b in ranges:
-        cond = value.between(F.lit(lo), F.lit(hi))
-        expr = F.when(cond, F.lit(b)) if expr is None else expr.when(cond, F.lit(b))
-    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import encode_flag, strict_date
@@ -19,12 +19,6 @@ def fill_average_balance(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> Dat
     return rows.withColumn(avg, F.coalesce(F.col(avg), (F.col(first) + F.col(last)) / F.lit(2.0)))
 
 
-def fill_nulls(rows: DataFrame, fills: dict[str, object]) -> DataFrame:
-    """Fill each named column with a constant or a row expression."""
-    return rows.withColumns({c: F.coalesce(F.col(c), v if not isinstance(v, (int, float, str)) else F.lit(v))
-                             for c, v in fills.items()})
-
-
 def commonest_value(df: DataFrame, column: str) -> object:
     """The most frequent non-null value, ties to the smallest; a single scalar to the driver."""
     row = (df.filter(F.col(column).isNotNull()).groupBy(column).count()
@@ -68,6 +62,16 @@ def lookup_card_product(rows: DataFrame, panel: DataFrame, month: str, spec: Pan
             .withColumnRenamed("_at_month", product))
 
 
+def card_product_by_rule(commonest: object) -> tuple[Column, Column]:
+    """The rule that a row's looked-up product and its card's activity lead to, and the product it gives."""
+    active, product = F.col("CreditCard_Active"), F.col("CreditCard_Product")
+    rule = (F.when(active == "No", F.lit(1)).when(product.isNotNull(), F.lit(2))
+            .when(active == "Yes", F.lit(3)).otherwise(F.lit(4)))
+    value = (F.when(rule == 1, F.lit("0")).when(rule == 2, product)
+             .when(rule == 3, F.lit(commonest).cast("string")).otherwise(F.lit("0")))
+    return rule, value
+
+
 def card_product_fill(feature_rows: DataFrame, panel: DataFrame, month: str,
                       spec: PanelSpec = DEFAULT_SPEC, commonest: object = None) -> CardProductFill:
     """Card product from ``month``, then the active-card rules in order:
@@ -77,15 +81,11 @@ def card_product_fill(feature_rows: DataFrame, panel: DataFrame, month: str,
 
     The commonest product is counted over the given rows unless passed in.
     """
-    product, active = "CreditCard_Product", "CreditCard_Active"
+    product = "CreditCard_Product"
     looked = lookup_card_product(feature_rows, panel, month, spec)
     if commonest is None:
         commonest = commonest_value(looked, product)
-    a, p = F.col(active), F.col(product)
-    rule = (F.when(a == "No", F.lit(1)).when(p.isNotNull(), F.lit(2))
-            .when(a == "Yes", F.lit(3)).otherwise(F.lit(4)))
-    value = (F.when(rule == 1, F.lit("0")).when(rule == 2, p)
-             .when(rule == 3, F.lit(commonest).cast("string")).otherwise(F.lit("0")))
+    rule, value = card_product_by_rule(commonest)
     rows = looked.withColumn("rule", rule).withColumn(product, value)
     return CardProductFill(rows, rows.groupBy("rule").count(), commonest)
 

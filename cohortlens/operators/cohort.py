@@ -42,6 +42,10 @@ class Windows:
     def after_cutoff(self) -> str:
         return _add_months(dt.date.fromisoformat(self.cutoff), 1).isoformat()
 
+    def recent(self, months: int) -> tuple[str, ...]:
+        """The latest months, this one last."""
+        return tuple(_add_months(dt.date.fromisoformat(self.latest), -k).isoformat() for k in range(months - 1, -1, -1))
+
     @classmethod
     def from_latest(cls, latest: dt.date, spec: PanelSpec = DEFAULT_SPEC) -> "Windows":
         latest = dt.date(latest.year, latest.month, 1)
@@ -104,10 +108,11 @@ def distinct_labels(panel: DataFrame, w: Windows, spec: PanelSpec = DEFAULT_SPEC
             .select(spec.id_col, spec.label_col).distinct())
 
 
-def cohort_with_labels(panel: DataFrame, w: Windows, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """(id, Target) per cohort client, from one aggregation over the panel.
+def client_summary(panel: DataFrame, w: Windows, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per client, from one aggregation over the panel: its rows, whether it is eligible
+    at the cutoff, its label, and an array of its rows in each feature month.
 
-    Target is 1 if any label-month row says 1, else 0 if any says 0, else null,
+    The label is 1 if any label-month row says 1, else 0 if any says 0, else null,
     so a client whose two label months disagree is kept once, as positive.
     The aggregation is partial before the shuffle, so a key holding a large
     share of the rows costs one combined row per map task.
@@ -115,16 +120,24 @@ def cohort_with_labels(panel: DataFrame, w: Windows, spec: PanelSpec = DEFAULT_S
     m, y = F.col(spec.month_col), F.col(spec.label_col)
     in_label = m.isin(*w.label_months)
     per_client = panel.groupBy(spec.id_col).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.max(F.when(_eligible_row(w, spec), F.lit(1))).alias("_eligible"),
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.bool_or(_eligible_row(w, spec)), F.lit(False)).alias("eligible"),
         F.max(F.when(in_label & (y == 1), F.lit(1))).alias("_pos"),
         F.max(F.when(in_label & (y == 0), F.lit(1))).alias("_neg"),
-    )
-    return (per_client
-            .filter((F.col("_rows") == spec.history_months) & (F.col("_eligible") == 1))
-            .select(spec.id_col,
-                    F.when(F.col("_pos") == 1, F.lit(1.0)).when(F.col("_neg") == 1, F.lit(0.0))
-                    .cast("double").alias(spec.label_col)))
+        *[F.count_if(m == month).alias(f"_rows_{i}") for i, month in enumerate(w.feature_months)])
+    label = F.when(F.col("_pos") == 1, F.lit(1.0)).when(F.col("_neg") == 1, F.lit(0.0)).cast("double")
+    return per_client.select(spec.id_col, "rows", "eligible", label.alias(spec.label_col),
+                             F.array(*[f"_rows_{i}" for i in range(len(w.feature_months))]).alias("feature_rows"))
+
+
+def is_member(spec: PanelSpec = DEFAULT_SPEC):
+    """Whether a client of the summary belongs to the cohort."""
+    return (F.col("rows") == spec.history_months) & F.col("eligible")
+
+
+def cohort_with_labels(panel: DataFrame, w: Windows, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """(id, Target) per cohort client."""
+    return client_summary(panel, w, spec).filter(is_member(spec)).select(spec.id_col, spec.label_col)
 
 
 def restrict_to_cohort(panel: DataFrame, cohort: DataFrame, w: Windows,

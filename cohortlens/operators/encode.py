@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import nan_to_null, round_half_even
+from .lookup import MAP_VALUES, value_map
 
 
 def target_rates(rows: DataFrame, variables: list[str], label: str = "Target") -> DataFrame:
@@ -37,13 +39,18 @@ def apply_target_rates(rows: DataFrame, rates: DataFrame, variables: list[str],
                        suffix: str = "_te", replace: bool = False) -> DataFrame:
     """Look each variable's value up in the fitted rates; unseen or null values give null.
 
-    The rates table has a row per category, so the planner broadcasts it when small."""
+    Rates of a few categories become constant maps, so the rows are not joined at all; larger ones are joined."""
+    few = rates.filter(F.col("variable").isin(*variables)).select("variable", "category", "target_pct").limit(MAP_VALUES + 1).collect()
     out = rows
     for v in variables:
+        name = v if replace else f"{v}{suffix}"
+        if len(few) <= MAP_VALUES:
+            rate = F.try_element_at(value_map({r.category: r.target_pct for r in few if r.variable == v}), F.col(v).cast("string"))
+            out = (out.withColumn("_rate", rate).drop(name) if replace else out.withColumn("_rate", rate)).withColumnRenamed("_rate", name)
+            continue
         r = rates.filter(F.col("variable") == v).select(
             F.col("category").alias(f"_cat_{v}"), F.col("target_pct").alias(f"_rate_{v}"))
         out = out.join(r, F.col(v).cast("string") == F.col(f"_cat_{v}"), "left").drop(f"_cat_{v}")
-        name = v if replace else f"{v}{suffix}"
         if replace:
             out = out.drop(v)
         out = out.withColumnRenamed(f"_rate_{v}", name)
@@ -58,43 +65,29 @@ def long_features(wide: DataFrame, id_cols: list[str], features: list[str]) -> D
     return wide.select(*id_cols, F.inline(arr))
 
 
-def min_max_fit(long: DataFrame) -> DataFrame:
-    return long.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-
-
-def min_max_apply(long: DataFrame, fit: DataFrame, out_col: str = "scaled") -> DataFrame:
-    """(x - lo) / (hi - lo); a constant feature scales to 0; null stays null."""
-    rng = F.col("hi") - F.col("lo")
-    return long.join(fit, "feature", "left").withColumn(
-        out_col, F.when(F.col("value").isNull(), F.lit(None).cast("double"))
-        .when(rng == 0, F.lit(0.0)).otherwise((F.col("value") - F.col("lo")) / rng)).drop("lo", "hi")
-
-
-def z_score_fit(long: DataFrame) -> DataFrame:
-    return long.groupBy("feature").agg(F.avg("value").alias("mu"), F.stddev_pop("value").alias("sigma"))
+def min_max_columns(df: DataFrame, columns: list[str]) -> dict[str, Column]:
+    """Min-max scaled versions of wide columns, fitted in one aggregation whose
+    single row is collected (its size is the number of columns)."""
+    return _scaled(df, columns, F.min, lambda x: F.max(x) - F.min(x))
 
 
-def z_score_apply(long: DataFrame, fit: DataFrame, out_col: str = "z") -> DataFrame:
-    """(x - mean) / population std; a constant feature gives 0; null stays null."""
-    return long.join(fit, "feature", "left").withColumn(
-        out_col, F.when(F.col("value").isNull(), F.lit(None).cast("double"))
-        .when(F.col("sigma") == 0, F.lit(0.0)).otherwise((F.col("value") - F.col("mu")) / F.col("sigma"))
-    ).drop("mu", "sigma")
+def z_score_columns(df: DataFrame, columns: list[str]) -> dict[str, Column]:
+    """(x - mean) / population std of wide columns, fitted in the same way."""
+    return _scaled(df, columns, F.avg, F.stddev_pop)
 
 
-def min_max_columns(df: DataFrame, columns: list[str]) -> dict[str, Column]:
-    """Min-max scaled versions of wide columns, fitted in one aggregation whose
-    single row is collected (its size is the number of columns)."""
-    row = df.agg(*[c for x in columns for c in (F.min(x).alias(f"lo_{x}"), F.max(x).alias(f"hi_{x}"))]).first()
+def _scaled(df: DataFrame, columns: list[str], centre: Callable[[Column], Column], spread: Callable[[Column], Column]) -> dict[str, Column]:
+    """(x - centre) / spread; a constant column gives 0, null stays null."""
+    value = lambda x: nan_to_null(F.col(x).cast("double"))
+    found = df.agg(F.array(*[centre(value(x)) for x in columns]), F.array(*[spread(value(x)) for x in columns])).first()
     out = {}
-    for x in columns:
-        lo, hi = row[f"lo_{x}"], row[f"hi_{x}"]
-        if lo is None:
+    for x, at, size in zip(columns, *found):
+        if at is None:
             out[x] = F.lit(None).cast("double")
-        elif hi == lo:
-            out[x] = F.when(F.col(x).isNotNull(), F.lit(0.0))
+        elif size == 0:
+            out[x] = F.when(value(x).isNotNull(), F.lit(0.0))
         else:
-            out[x] = (F.col(x) - F.lit(lo)) / F.lit(hi - lo)
+            out[x] = (value(x) - F.lit(at)) / F.lit(size)
     return out
 
 

@@ -4,8 +4,8 @@ Scores are grouped (for example by run and sample). Everything that needs
 the order of a whole group goes through the distributed running totals of
 ``ordering``: scores are first collapsed to one row per distinct value with
 class counts, so heavy ties cost nothing and no task holds a whole group.
-Small per-group tables (nine edges, ten deciles) are joined back; the
-planner broadcasts them because their size is the number of groups.
+Small per-group tables (nine edges, ten deciles) are worked out first and
+broadcast if they are as small as expected, so the scores stay where they are.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import round_half_even
 from . import ordering
+from .lookup import fitted_table
 
 DECILE_PROBS = [k / 10 for k in range(1, 10)]
 
@@ -53,7 +54,7 @@ def quantile_deciles(scores: DataFrame, groups: list[str], score: str = "score",
                      edges: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Deciles on each group's own (or given) edges. Returns (scored rows, groups
     whose edges repeat and so get no rows)."""
-    edges = quantile_edges(scores, groups, score) if edges is None else edges
+    edges = fitted_table(quantile_edges(scores, groups, score) if edges is None else edges)
     ok = strictly_increasing(F.col("q"))
     good = edges.filter(ok).select(*groups, F.col("q").alias("_edges"))
     bad = edges.filter(~ok).select(*groups, F.col("q").alias("edges"))
@@ -65,7 +66,7 @@ def approx_quantile_deciles(scores: DataFrame, groups: list[str], score: str = "
                             accuracy: int = 10000) -> DataFrame:
     """Deciles from approximate edges (rank error about n / accuracy); repeated
     edges leave deciles empty instead of failing."""
-    edges = scores.groupBy(*groups).agg(F.percentile_approx(score, DECILE_PROBS, accuracy).alias("_edges"))
+    edges = fitted_table(scores.groupBy(*groups).agg(F.percentile_approx(score, DECILE_PROBS, accuracy).alias("_edges")))
     return scores.join(edges, groups, "inner").withColumn(
         "decile", decile_from_edges(F.col(score), F.col("_edges"))).drop("_edges")
 
@@ -75,7 +76,7 @@ def fixed_cut_deciles(scores: DataFrame, cuts: DataFrame, run_col: str = "run_id
     one outside (e0, e10] gets null. Runs without strictly increasing edges get no rows."""
     edges = cuts.groupBy(run_col).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("cut_no", "edge"))), lambda s: s["edge"]).alias("_e"))
-    edges = edges.filter(strictly_increasing(F.col("_e")))
+    edges = fitted_table(edges.filter(strictly_increasing(F.col("_e"))))
     s = F.col(score)
     inner = F.slice(F.col("_e"), 2, 9)
     decile = F.when((s > F.col("_e")[0]) & (s <= F.col("_e")[10]), decile_from_edges(s, inner))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,10 +49,16 @@ def composite_inputs(feature_rows: DataFrame) -> DataFrame:
     return agg.withColumn("b", (F.lit(100.0) * F.col("_l.v")) / safe_den(F.col("_f.v"))).drop("_f", "_l")
 
 
+def _written(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    path = new_work_path(spark, name)
+    table.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def weighted_min_max(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scaled card-payment amount and scaled limit change, each times three usage counts."""
     c = _ctx(spark, base_dir)
-    inputs = composite_inputs(c.feature_rows).cache()
+    inputs = _written(spark, composite_inputs(c.feature_rows), "composite_inputs")
     s = encode.min_max_columns(inputs, ["a", "b"])
     out = inputs.select(ID, *[(s[x] * F.col(f"w_{w}")).alias(f"{name}_{w}")
                               for x, name in (("a", "Amount"), ("b", "Limit"))
@@ -61,7 +69,7 @@ def weighted_min_max(spark: SparkSession, base_dir: str) -> DataFrame:
 def usage_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Six min-max scaled usage statistics plus three activity indicators (0 to 9)."""
     c = _ctx(spark, base_dir)
-    inputs = composite_inputs(c.feature_rows).cache()
+    inputs = _written(spark, composite_inputs(c.feature_rows), "composite_inputs")
     scaled = ["days_use_nonzero", "days_use_min", "w_transactions", "w_operations", "w_payment",
               "payment_in_person_max"]
     s = encode.min_max_columns(inputs, scaled)
@@ -223,34 +231,51 @@ def train_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.positive_probability(model, table, "prob1").select(ID, "sample", Y, "prob1")
 
 
-def screen_by_family(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The search on all features and on each source family; split counts and mean fold AUC."""
-    feats = matrix_features()
+def search_families(spark: SparkSession, train: DataFrame, feats: list[str]) -> DataFrame:
+    """(scope, feature, split_count, cv_auc, idx) of the searches on all features and on each source family.
+
+    The training rows are imputed and assembled once; each search takes its part of the vectors."""
     scopes = {"all": feats}
     scopes.update({k: v for k, v in selection.group_by_family(feats).items() if v})
-    table = modelling_table(spark, base_dir)
+    vectors = models.TrainingVectors(train, feats, Y, "fold")
 
     def one(item):
         scope, fs = item
-        r = search(table, fs)
-        counts = models.split_counts(spark, r.model, fs)
-        return counts.select(F.lit(scope).alias("scope"), "feature", "split_count",
-                             F.lit(r.mean_auc[r.chosen]).alias("cv_auc"))
-
-    parts = models.run_concurrently(one, list(scopes.items()))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        r = models.search_vectors(vectors, fs)
+        return models.split_counts(spark, r.model, fs).select(
+            F.lit(scope).alias("scope"), "feature", "split_count", F.lit(r.mean_auc[r.chosen]).alias("cv_auc"), "idx")
 
+    found = reduce(DataFrame.unionByName, models.run_concurrently(one, list(scopes.items())))
+    vectors.release()
+    return found
 
-def train_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Logistic baseline on months with operations and the target-encoded age group and card product."""
-    c = _ctx(spark, base_dir)
+
+def screen_by_family(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The search on all features and on each source family; split counts and mean fold AUC."""
+    train = modelling_table(spark, base_dir).filter(F.col("sample") == "train")
+    return search_families(spark, train, matrix_features()).drop("idx")
+
+
+def top_features_by_family(spark: SparkSession, base_dir: str, of_all: int = 100, of_family: int = 20) -> DataFrame:
+    """The features with the most splits of each scope, ties to the earlier column: the lists from which shortlists are picked."""
+    train = modelling_table(spark, base_dir).filter(F.col("sample") == "train")
+    place = F.row_number().over(Window.partitionBy("scope").orderBy(F.desc("split_count"), F.asc("idx")))
+    listed = search_families(spark, train, matrix_features()).withColumn("rank", place)
+    return listed.filter(F.col("rank") <= F.when(F.col("scope") == "all", of_all).otherwise(of_family)).select(
+        "scope", "rank", "feature", "split_count", "cv_auc")
+
+
+def fit_logistic(c: PanelContext) -> dict[str, float]:
+    """Coefficients of the logistic baseline by term: months with operations and the target rates of age group and card product."""
     snap = identity_snapshot(c).join(months_with_operations(c.feature_rows), ID, "left") \
         .withColumn("ops_months", F.coalesce("ops_months", F.lit(0)).cast("double"))
     rows = snap.filter(F.col(Y).isNotNull() & F.col("Client_Age_grp").isNotNull()
                        & F.col("CreditCard_Product").isNotNull())
     feats = ["ops_months", "Client_Age_grp", "CreditCard_Product"]
     coef, intercept = models.train_logistic(rows, feats, Y)
-    return spark.createDataFrame([("intercept", intercept)] + list(zip(feats, coef)), "term string, coefficient double")
+    return {"intercept": intercept} | dict(zip(feats, coef))
+
+
+def train_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logistic baseline on months with operations and the target-encoded age group and card product."""
+    return spark.createDataFrame(list(fit_logistic(_ctx(spark, base_dir)).items()), "term string, coefficient double")

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import encode_flag, round_half_even, strict_date
+from ..functions.columns import encode_flag, nan_to_null, round_half_even, strict_date
 from ..operators import aggregate, clean, cohort, derive, encode, ordering, profile
 from ..sources import panel as panel_source
+from ..sources.reports import shared_reports, write_report
 from ..session import new_work_path, table_path
 from ..spec import DEFAULT_SPEC, PANEL_RANGE_RULES
 from .context import PanelContext
@@ -27,8 +28,12 @@ def _ctx(spark: SparkSession, base_dir: str) -> PanelContext:
 # ---------------------------------------------------------------- loading
 
 def load_panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validate the raw extract, quarantine malformed months and write the clean panel."""
+    """Validate the raw extract, quarantine malformed months and write the clean panel.
+
+    Row counts and repeated (client, month) keys are stored as reports."""
     result = panel_source.load_panel(spark, table_path(base_dir, "client_months"), None, SPEC)
+    write_report(result.counts, shared_reports(spark), "load_panel_row_counts")
+    write_report(result.repeated_keys, shared_reports(spark), "load_panel_repeated_keys")
     return panel_source.loaded_rows_report(result.panel, SPEC)
 
 
@@ -76,27 +81,20 @@ def approx_distinct_clients_by_month(spark: SparkSession, base_dir: str) -> Data
 
 
 def cohort_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Counts along cohort selection, as (metric, bucket, n) rows."""
+    """Counts along cohort selection, as (metric, bucket, n) rows, all from one table with a row per client."""
     c = _ctx(spark, base_dir)
-    per_client = c.panel.groupBy(ID).count()
-    hist = per_client.groupBy("count").agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("rows_per_client").alias("metric"), F.col("count").cast("string").alias("bucket"), "n")
-
-    def scalar(metric: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(metric).alias("metric"), F.lit(None).cast("string").alias("bucket"), "n")
-
-    complete = scalar("complete_clients", per_client.filter(F.col("count") == SPEC.history_months))
-    eligible = scalar("eligible_clients", cohort.eligible_at_cutoff(c.panel, c.windows, SPEC))
-    members = scalar("cohort_clients", c.cohort)
-    by_label = c.cohort.groupBy(Y).agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("cohort_by_label").alias("metric"), F.col(Y).cast("int").cast("string").alias("bucket"), "n")
-    by_month = c.feature_rows.groupBy(MONTH).agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("feature_rows_by_month").alias("metric"), F.col(MONTH).alias("bucket"), "n")
-    out = hist
-    for part in (complete, eligible, members, by_label, by_month):
-        out = out.unionByName(part)
-    return out
+    clients, member = cohort.client_summary(c.panel, c.windows, SPEC), cohort.is_member(SPEC)
+
+    def count(metric: str, n, bucket=F.lit(None)):
+        return F.struct(F.lit(metric).alias("metric"), bucket.cast("string").alias("bucket"), n.cast("bigint").alias("n"))
+
+    counts = [count("rows_per_client", F.lit(1), F.col("rows")),
+              count("complete_clients", F.col("rows") == SPEC.history_months), count("eligible_clients", F.col("eligible")),
+              count("cohort_clients", member), F.when(member, count("cohort_by_label", F.lit(1), F.col(Y).cast("int")))]
+    for i, month in enumerate(c.windows.feature_months):
+        rows = F.col("feature_rows")[i]
+        counts.append(F.when(member & (rows > 0), count("feature_rows_by_month", rows, F.lit(month))))
+    return clients.select(F.inline(F.array_compact(F.array(*counts)))).groupBy("metric", "bucket").agg(F.sum("n").alias("n"))
 
 
 def nonzero_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,8 +169,13 @@ def region_from_label_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def card_product_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card product of every cohort feature row with the rule it comes from; rows per rule are stored as a report."""
     c = _ctx(spark, base_dir)
-    return c.card_fill(c.feature_rows).rows.select(ID, MONTH, "CreditCard_Product", "rule")
+    path = new_work_path(spark, "card_products")
+    c.card_fill(c.feature_rows).rows.select(ID, MONTH, "CreditCard_Product", "rule").write.parquet(path)
+    rows = spark.read.parquet(path)
+    write_report(rows.groupBy("rule").count(), shared_reports(spark), "card_product_rule_counts")
+    return rows
 
 
 def card_product_rule_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -191,7 +194,10 @@ def encode_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_dates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean.parse_dates(_ctx(spark, base_dir).raw, SPEC).rows
+    """Dates of every raw row; how many values of each column are no dates is stored as a report."""
+    parsed = clean.parse_dates(_ctx(spark, base_dir).raw, SPEC)
+    write_report(parsed.unparsable, shared_reports(spark), "parse_date_failures")
+    return parsed.rows
 
 
 def parse_date_failures(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -233,6 +239,16 @@ def operations_channel_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     return derive.with_channel_totals(raw).select(ID, MONTH, *[v.alias(k) for k, v in shares.items()])
 
 
+def share_range_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per monthly percentage feature: filled cohort feature rows, and those clearly below 0 or above 100."""
+    shares = derive.share_feature_columns()
+    rows = derive.with_channel_totals(_ctx(spark, base_dir).feature_rows).select(*[v.alias(k) for k, v in shares.items()])
+    counts = rows.agg(*[F.struct(F.count(k).alias("filled"), F.count_if(F.col(k) < -1e-9).alias("below_0"),
+                                 F.count_if(F.col(k) > 100 + 1e-9).alias("above_100")).alias(k) for k in shares])
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(k).alias("column_name"), F.col(k)["filled"].alias("filled"),
+                                                     F.col(k)["below_0"].alias("below_0"), F.col(k)["above_100"].alias("above_100")) for k in shares])))
+
+
 def share_features(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = panel_source.clean_doubles(_ctx(spark, base_dir).raw, SPEC)
     shares = derive.share_feature_columns()
@@ -270,10 +286,12 @@ def _snapshot_categories(c: PanelContext) -> DataFrame:
     return rows.drop(Y).join(c.cohort, ID, "inner")
 
 
+def snapshot_rates(c: PanelContext) -> DataFrame:
+    return encode.target_rates(_snapshot_categories(c), list(SPEC.categories), Y)
+
+
 def target_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    c = _ctx(spark, base_dir)
-    return encode.target_rates(_snapshot_categories(c), list(SPEC.categories), Y).select(
-        "variable", "category", "positives", "negatives", "target_pct")
+    return snapshot_rates(_ctx(spark, base_dir)).select("variable", "category", "positives", "negatives", "target_pct")
 
 
 def identity_snapshot(c: PanelContext, rates: DataFrame | None = None) -> DataFrame:
@@ -294,10 +312,15 @@ def identity_snapshot_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def target_encode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rates fitted on the cutoff snapshot, applied to every cohort feature row."""
+    """Rates fitted on the cutoff snapshot, applied to every cohort feature row.
+
+    The rows with their looked-up categories are written once; both steps start from them."""
     c = _ctx(spark, base_dir)
-    rates = encode.target_rates(_snapshot_categories(c), list(SPEC.categories), Y)
-    rows = c.card_fill(c.with_region(c.feature_rows)).rows
+    path = new_work_path(spark, "categories")
+    c.card_fill(c.with_region(c.feature_rows)).rows.select(ID, MONTH, *SPEC.categories).write.parquet(path)
+    rows = spark.read.parquet(path)
+    snapshot = rows.filter(F.col(MONTH) == F.lit(c.windows.cutoff)).join(c.cohort, ID)
+    rates = encode.target_rates(snapshot, list(SPEC.categories), Y)
     rows = encode.apply_target_rates(rows, rates, list(SPEC.categories), suffix="_te")
     return rows.select(ID, MONTH, *[f"{x}_te" for x in SPEC.categories])
 
@@ -400,14 +423,20 @@ def cohort_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return encode.long_features(wide, [ID, Y], matrix_features()).select(ID, "feature", "ordinal", "value", Y)
 
 
+def _scaled_features(wide: DataFrame, scaled: dict, name: str) -> DataFrame:
+    """One row per client and feature, from wide rows that stay where they are."""
+    value = lambda f: nan_to_null(F.col(f).cast("double")).alias("value")
+    return wide.select(ID, F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), value(f), column.alias(name)) for f, column in scaled.items()])))
+
+
 def min_max_scale(spark: SparkSession, base_dir: str) -> DataFrame:
-    long = encode.long_features(cohort_matrix(spark, base_dir), [ID], matrix_features())
-    return encode.min_max_apply(long, encode.min_max_fit(long)).select(ID, "feature", "value", "scaled")
+    wide = cohort_matrix(spark, base_dir)
+    return _scaled_features(wide, encode.min_max_columns(wide, matrix_features()), "scaled").select(ID, "feature", "value", "scaled")
 
 
 def z_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    long = encode.long_features(cohort_matrix(spark, base_dir), [ID], matrix_features())
-    return encode.z_score_apply(long, encode.z_score_fit(long)).select(ID, "feature", "z")
+    wide = cohort_matrix(spark, base_dir)
+    return _scaled_features(wide, encode.z_score_columns(wide, matrix_features()), "z").select(ID, "feature", "z")
 
 
 # ---------------------------------------------------------------- corrections

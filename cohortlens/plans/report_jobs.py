@@ -22,4 +22,4 @@ def write_report(spark: SparkSession, base_dir: str, root: str | None = None) ->
     root = root or new_work_path(spark, "reports")
     for name, job in ANALYSES.items():
         store(job(spark, base_dir), root, name)
-    return report_index(spark, root, list(ANALYSES))
+    return report_index(spark, root)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import evaluate
 from ..session import table_path
 from ..sources.panel import read_table
+from ..sources.reports import shared_reports, write_report
 
 GROUPS = ["run_id", "sample"]
 SCORE_SCHEMA = [("run_id", "string"), ("sample", "string"), ("client_id", "bigint"), ("score", "double"),
@@ -32,7 +33,9 @@ def percentile_rank(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quantile_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
-    scored, _ = evaluate.quantile_deciles(scores(spark, base_dir), GROUPS)
+    """Decile of every score in its run and sample; groups left out for repeated edges are stored as a report."""
+    scored, bad = evaluate.quantile_deciles(scores(spark, base_dir), GROUPS)
+    write_report(bad, shared_reports(spark), "repeated_quantile_edges")
     return scored.select("run_id", "sample", "client_id", "score", "decile")
 
 

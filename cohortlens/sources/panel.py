@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -97,25 +97,25 @@ def load_panel(spark: SparkSession, source_path: str, out_path: str | None = Non
 
     Kept rows keep their multiplicity; Month becomes a date and NaN becomes
     null. Rows with a malformed Month go to a quarantine table with the reason.
+    The rows read, kept and quarantined are counted while the panel is written.
     """
     raw = read_panel(spark, source_path, spec)
     out_path = out_path or new_work_path(spark, "panel")
     quarantine_path = out_path.rstrip("/") + "_quarantine"
-    tagged = raw.withColumn("_problem", month_problem(spec))
-    kept = clean_doubles(tagged.filter(F.col("_problem").isNull()).drop("_problem"), spec)
+    tagged, observed = raw.withColumn("_problem", month_problem(spec)), Observation()
+    stages = {"read": F.lit(True), "kept": F.col("_problem").isNull(), "quarantined": F.col("_problem").isNotNull()}
+    seen = tagged.observe(observed, *[F.count_if(is_in).alias(stage) for stage, is_in in stages.items()])
+    kept = clean_doubles(seen.filter(F.col("_problem").isNull()).drop("_problem"), spec)
     kept = kept.withColumn(spec.month_col, strict_date(spec.month_col))
     kept.write.mode("overwrite").parquet(out_path)
     (tagged.filter(F.col("_problem").isNotNull())
      .withColumnRenamed("_problem", "reason")
      .write.mode("overwrite").parquet(quarantine_path))
     panel = spark.read.parquet(out_path)
-    quarantine = spark.read.parquet(quarantine_path)
     repeated = (panel.groupBy(spec.id_col, spec.month_col).count().filter("count > 1")
                 .withColumnRenamed("count", "rows"))
-    counts = (panel.select(F.lit("kept").alias("stage")).unionByName(quarantine.select(F.lit("quarantined").alias("stage")))
-              .groupBy("stage").count())
-    counts = counts.unionByName(counts.agg(F.lit("read").alias("stage"), F.sum("count").alias("count")))
-    return LoadResult(panel, quarantine, repeated, counts, out_path, quarantine_path)
+    counts = spark.createDataFrame([(stage, observed.get.get(stage, 0)) for stage in stages], "stage string, count bigint")
+    return LoadResult(panel, spark.read.parquet(quarantine_path), repeated, counts, out_path, quarantine_path)
 
 
 def loaded_rows_report(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -112,10 +112,12 @@ class MergeResult:
 
 def merge_restatements(spark: SparkSession, panel: DataFrame, restatements: DataFrame, out_path: str | None = None,
                        spec: PanelSpec = DEFAULT_SPEC) -> MergeResult:
-    """Write the corrected panel; return winners, outcomes and quarantined corrections."""
-    classified = classify(panel, restatements, spec)
-    cells = winners(classified, spec)
+    """Write the corrected panel, and beside it every correction with what became of it and the rejected ones with the reason."""
     out_path = out_path or new_work_path(spark, "panel_corrected")
+    paths = {name: f"{out_path.rstrip('/')}_{name}" for name in ("corrections", "quarantine")}
+    classify(panel, restatements, spec).write.mode("overwrite").parquet(paths["corrections"])
+    classified = spark.read.parquet(paths["corrections"])
+    cells = winners(classified, spec)
     apply_winners(panel, cells, spec).write.mode("overwrite").parquet(out_path)
-    quarantine = classified.filter(F.col("rejected").isNotNull()).drop("_col", "_type")
-    return MergeResult(cells, outcomes(classified, cells, spec), quarantine, out_path)
+    classified.filter(F.col("rejected").isNotNull()).drop("_col", "_type").write.mode("overwrite").parquet(paths["quarantine"])
+    return MergeResult(cells, outcomes(classified, cells, spec), spark.read.parquet(paths["quarantine"]), out_path)

@@ -142,12 +142,10 @@ def test_target_rates(spark):
 
 
 def test_min_max_and_z_score(spark):
-    data = [(i, "f", v) for i, v in enumerate([2.0, 4.0, 6.0])] + [(i, "g", 7.0) for i in range(3)]
-    long = spark.createDataFrame(data, "client_id long, feature string, value double")
-    mm = encode.min_max_apply(long, encode.min_max_fit(long))
-    assert sorted(rows(mm, "feature", "scaled")) == [("f", 0.0), ("f", 0.5), ("f", 1.0), ("g", 0.0), ("g", 0.0), ("g", 0.0)]
-    z = encode.z_score_apply(long, encode.z_score_fit(long)).filter("feature = 'f'")
-    assert [round(r[0], 6) for r in z.orderBy("client_id").select("z").collect()] == [-1.224745, 0.0, 1.224745]
+    wide = spark.createDataFrame([(2.0, 7.0, None), (4.0, 7.0, None), (6.0, None, None)], "f double, g double, h double")
+    scaled = lambda fit: rows(wide.select(*[c.alias(x) for x, c in fit(wide, ["f", "g", "h"]).items()]))
+    assert scaled(encode.min_max_columns) == [(0.0, 0.0, None), (0.5, 0.0, None), (1.0, None, None)]
+    assert [(f and round(f, 6), g, h) for f, g, h in scaled(encode.z_score_columns)] == [(-1.224745, 0.0, None), (0.0, 0.0, None), (1.224745, None, None)]
 
 
 def test_constant_and_rare_binary(spark):
