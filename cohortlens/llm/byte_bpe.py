@@ -34,11 +34,9 @@ CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: The pieces of a chunk that are encoded separately.
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+")
 #: What a worker remembers: transitions, and bytes of encoded chunks and of encoded pieces each. Beyond these it starts anew.
-MAX_TRANSITIONS, MAX_BYTES = 600_000, 72 << 20
+MAX_TRANSITIONS, MAX_BYTES = 400_000, 40 << 20
 #: Memory that an entry takes besides its characters and ids, in bytes.
 ENTRY_BYTES = 200
-#: So many bytes tell how far a token that begins with them can reach.
-PREFIX = 4
 NEVER = 1 << 60
 
 
@@ -63,10 +61,8 @@ class LongestMatch:
         if missing:
             raise ValueError(f"the rank table has no token for the bytes {missing}")
         self.ranks = ranks
-        self.reach: dict[bytes, int] = {}
-        for token in ranks:
-            if len(token) >= PREFIX:
-                self.reach[token[:PREFIX]] = max(len(token), self.reach.get(token[:PREFIX], 0))
+        #: Every beginning of a token, with the token if it is a whole one, or else -1.
+        self.beginnings = {token[:k]: -1 for token in ranks for k in range(1, len(token))} | ranks
         self.token_bytes = TokenBytes({rank: token for token, rank in ranks.items()})
         self.halves: dict[int, tuple[int, int]] = {}
         self.follows: dict[int, bool] = {}
@@ -116,29 +112,36 @@ class LongestMatch:
         return known
 
     def encode(self, piece: bytes) -> list[int]:
-        token_of, follows, reach = self.ranks.get, self.follows.get, self.reach.get
-        whole = token_of(piece)
+        whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
+        known, follows = self.beginnings.get, self.follows.get
         ids: list[int] = []
+        before: list[tuple[int, int, list[tuple[int, int]]]] = []  # for each token: its place, the one before, and what else can stand there
         stuck: set[int] = set()
-        at, last, end = 0, -1, reach(piece[:PREFIX], PREFIX - 1)
-        while at < len(piece):
-            while end > at:
-                token = token_of(piece[at:end]) if end <= len(piece) else None
-                if token is not None and end not in stuck:
+        at, last, options, size = 0, -1, None, len(piece)
+        while at < size:
+            if options is None:  # all tokens that begin here, the longest one last
+                options, end = [], at + 1
+                token = known(piece[at:end])
+                while token is not None:
+                    if token >= 0:
+                        options.append((end, token))
+                    end += 1
+                    token = known(piece[at:end]) if end <= size else None
+            while options:
+                end, token = options.pop()
+                if end not in stuck:
                     allowed = follows(last << 32 | token)
                     if allowed or allowed is None and self._transition(last, token):
+                        ids.append(token)
+                        before.append((at, last, options))
+                        at, last, options = end, token, None
                         break
-                end -= 1
-            if end > at:
-                ids.append(token)
-                at, last, end = end, token, end + reach(piece[end:end + PREFIX], PREFIX - 1)
             else:  # no token can follow here: the one before was too long
                 stuck.add(at)
-                end = at - 1
-                at -= len(self.token_bytes[ids.pop()])
-                last = ids[-1] if ids else -1
+                ids.pop()
+                at, last, options = before.pop()
         return ids
 
 
