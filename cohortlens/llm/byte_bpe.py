@@ -20,6 +20,7 @@ import re
 import struct
 from collections.abc import Callable, Iterable
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -33,8 +34,8 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: The pieces of a chunk that are encoded separately.
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+")
-#: What a worker remembers: transitions, and bytes of encoded chunks and of encoded pieces each. Beyond these it starts anew.
-MAX_TRANSITIONS, MAX_BYTES = 400_000, 40 << 20
+#: What a worker remembers: transitions, and bytes of encoded chunks and pieces. Beyond these it starts anew.
+MAX_TRANSITIONS, MAX_BYTES = 400_000, 72 << 20
 #: Memory that an entry takes besides its characters and ids, in bytes.
 ENTRY_BYTES = 200
 NEVER = 1 << 60
@@ -54,16 +55,21 @@ class TokenBytes(dict):
 
 
 class LongestMatch:
-    """The merges of a rank table as the tokens that can follow each other, worked out lazily."""
+    """The merges of a rank table as the tokens that can follow each other, worked out lazily.
+
+    Bytes are handled as the characters of the same number, which is what the trie of all tokens takes.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         missing = [b for b in range(256) if bytes([b]) not in ranks]
         if missing:
             raise ValueError(f"the rank table has no token for the bytes {missing}")
-        self.ranks = ranks
-        #: Every beginning of a token, with the token if it is a whole one, or else -1.
-        self.beginnings = {token[:k]: -1 for token in ranks for k in range(1, len(token))} | ranks
-        self.token_bytes = TokenBytes({rank: token for token, rank in ranks.items()})
+        self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
+        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.trie = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for token in self.ranks:
+            self.trie.add_word(token)
+        self.longest = max(map(len, self.ranks))
         self.halves: dict[int, tuple[int, int]] = {}
         self.follows: dict[int, bool] = {}
 
@@ -71,8 +77,7 @@ class LongestMatch:
         """The two tokens whose merge makes this one, or twice -1 for a token that no merge makes."""
         known = self.halves.get(token)
         if known is None:
-            text, rank_of = self.token_bytes[token], self.ranks.get
-            parts = [text[i:i + 1] for i in range(len(text))]
+            parts, rank_of = list(self.tokens[token]), self.ranks.get
             while len(parts) > 2:
                 ranks = [rank_of(a + b, NEVER) for a, b in zip(parts, parts[1:])]
                 at = ranks.index(min(ranks))
@@ -91,11 +96,11 @@ class LongestMatch:
         """
         left_end = right_end = NEVER
         while True:
-            across = self.ranks.get(self.token_bytes[left] + self.token_bytes[right], NEVER)
+            across = self.ranks.get(self.tokens[left] + self.tokens[right], NEVER)
             if across < left_end and across <= right_end and across != NEVER:
                 return False
-            left_made = left if len(self.token_bytes[left]) > 1 else -1
-            right_made = right if len(self.token_bytes[right]) > 1 else -1
+            left_made = left if len(self.tokens[left]) > 1 else -1
+            right_made = right if len(self.tokens[right]) > 1 else -1
             if left_made == right_made == -1:
                 return True
             if left_made > right_made:
@@ -107,41 +112,38 @@ class LongestMatch:
         """Whether an encoding can have these neighbours; one whose neighbours all can is the encoding."""
         if len(self.follows) >= MAX_TRANSITIONS:
             self.follows.clear()
-        known = self._halves(token)[0] >= 0 or len(self.token_bytes[token]) == 1
+        known = self._halves(token)[0] >= 0 or len(self.tokens[token]) == 1
         known = self.follows[last << 32 | token] = known and (last < 0 or self._stay_apart(last, token))
         return known
 
     def encode(self, piece: bytes) -> list[int]:
-        whole = self.ranks.get(piece)
+        text = piece.decode("latin-1")
+        rank_of, reach, follows = self.ranks.get, self.trie.longest_prefix, self.follows.get
+        whole = rank_of(text)
         if whole is not None:
             return [whole]
-        known, follows = self.beginnings.get, self.follows.get
         ids: list[int] = []
-        before: list[tuple[int, int, list[tuple[int, int]]]] = []  # for each token: its place, the one before, and what else can stand there
-        stuck: set[int] = set()
-        at, last, options, size = 0, -1, None, len(piece)
+        starts: list[int] = []
+        stuck: set[int] = set()  # places after which no tokens fit
+        at, last, size = 0, -1, len(text)
+        end = reach(text)
         while at < size:
-            if options is None:  # all tokens that begin here, the longest one last
-                options, end = [], at + 1
-                token = known(piece[at:end])
-                while token is not None:
-                    if token >= 0:
-                        options.append((end, token))
-                    end += 1
-                    token = known(piece[at:end]) if end <= size else None
-            while options:
-                end, token = options.pop()
-                if end not in stuck:
+            while end > at:  # the longest token first
+                token = rank_of(text[at:end])
+                if token is not None and end not in stuck:
                     allowed = follows(last << 32 | token)
                     if allowed or allowed is None and self._transition(last, token):
                         ids.append(token)
-                        before.append((at, last, options))
-                        at, last, options = end, token, None
+                        starts.append(at)
+                        at, last = end, token
+                        end += reach(text[end:end + self.longest])
                         break
+                end -= 1
             else:  # no token can follow here: the one before was too long
                 stuck.add(at)
                 ids.pop()
-                at, last, options = before.pop()
+                end, at = at - 1, starts.pop()
+                last = ids[-1] if ids else -1
         return ids
 
 
@@ -197,16 +199,19 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.match = LongestMatch(ranks).encode
-        self.pieces = Remembered(self._piece)
-        self.chunks = Remembered(lambda chunk: b"".join(map(self.pieces.__getitem__, PIECE.findall(chunk))))
-
-    def _piece(self, piece: str) -> bytes:
-        ids = self.match(piece.encode())
+        self.known = Remembered(self._work_out)
+
+    def _work_out(self, chunk: str) -> bytes:
+        """The ids of a chunk; a piece is a chunk of one piece, so that both are remembered in one place."""
+        pieces = PIECE.findall(chunk)
+        if len(pieces) > 1:
+            return b"".join(map(self.known.__getitem__, pieces))
+        ids = self.match(chunk.encode())
         return struct.pack(f"<{len(ids)}i", *ids)
 
     def encode(self, text: str) -> bytes:
         """The ids as consecutive 32-bit integers."""
-        return b"".join(map(self.chunks.__getitem__, CHUNK.findall(text)))
+        return b"".join(map(self.known.__getitem__, CHUNK.findall(text)))
 
 
 class Decoder:
