@@ -154,3 +154,13 @@ def cutoff_rows(panel: DataFrame, cohort: DataFrame, w: Windows, spec: PanelSpec
     """Cutoff-month rows of cohort clients, repeats kept."""
     return (panel.filter(F.col(spec.month_col) == F.lit(w.cutoff))
             .join(cohort.select(spec.id_col), spec.id_col, "left_semi"))
+
+
+def cohort_changes(old: DataFrame, new: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per client of two cohorts (id, label): whether it entered, left or changed its label, with both labels."""
+    y, in_old, in_new = spec.label_col, F.col("_old"), F.col("_new")
+    both = old.select(spec.id_col, F.col(y).alias("old_target"), F.lit(True).alias("_old")).join(
+        new.select(spec.id_col, F.col(y).alias("new_target"), F.lit(True).alias("_new")), spec.id_col, "full")
+    change = (F.when(in_old.isNull(), "entered").when(in_new.isNull(), "left")
+              .when(~F.col("old_target").eqNullSafe(F.col("new_target")), "relabelled").otherwise("unchanged"))
+    return both.select(spec.id_col, change.alias("change"), "old_target", "new_target")

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import encode_flag, nan_to_null, round_half_even, strict_date
-from ..operators import aggregate, clean, cohort, derive, encode, ordering, profile
+from ..operators import aggregate, clean, cohort, cross_sell, derive, drift, encode, ordering, profile
 from ..sources import panel as panel_source
 from ..sources.reports import shared_reports, write_report
 from ..session import new_work_path, table_path
 from ..spec import DEFAULT_SPEC, PANEL_RANGE_RULES
+from ..streaming.jobs import latest_versions
 from .context import PanelContext
 
 SPEC = DEFAULT_SPEC
@@ -465,3 +466,32 @@ def restatement_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     c = _ctx(spark, base_dir)
     classified = restatements.classify(c.raw, read_restatements(spark, base_dir), SPEC)
     return restatements.outcomes(classified, restatements.winners(classified, SPEC), SPEC)
+
+
+def refresh_cohort_after_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clients that enter or leave the cohort, or change their label, once the panel is corrected.
+
+    Only corrections of the label and of the eligibility flags can move a client, so no other ones are applied."""
+    from ..sources import restatements
+    c = _ctx(spark, base_dir)
+    deciding = [name.lower() for name in (Y, *SPEC.eligibility_flags)]
+    corrections = read_restatements(spark, base_dir).filter(F.lower(F.trim(F.col("column_name"))).isin(deciding))
+    cells = restatements.winners(restatements.classify(c.raw, corrections, SPEC), SPEC)
+    corrected = panel_source.panel_rows(restatements.apply_winners(c.raw, cells, SPEC), SPEC)
+    return cohort.cohort_changes(c.cohort, cohort.cohort_with_labels(corrected, c.windows, SPEC), SPEC)
+
+
+def cross_sell_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly take-up of every product among the clients who hold another one, from the latest version of each client's month."""
+    products = [flag for flag in SPEC.flags if flag not in ("Sex", "Mobile", "Email")]
+    rows = _ctx(spark, base_dir).panel.select(ID, MONTH, SPEC.loaded_col, *products)
+    return cross_sell.cross_sell_rates(latest_versions(rows, SPEC), products, SPEC)
+
+
+def feature_drift_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Population stability index of every measure in the three months after the feature months, against these."""
+    c = _ctx(spark, base_dir)
+    rows = c.panel.join(cohort.complete_history(c.panel, SPEC), ID, "left_semi")
+    moved = drift.population_stability(rows, SPEC.measures, F.col(MONTH).isin(*c.windows.feature_months),
+                                       {month: F.col(MONTH) == month for month in (c.windows.gap, *c.windows.label_months)})
+    return moved.select("measure", F.col("period").cast("date").alias("month"), F.col("period_rows").alias("month_rows"), "psi")

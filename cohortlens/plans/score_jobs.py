@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import evaluate
+from ..operators import evaluate, run_comparison
 from ..session import table_path
 from ..sources.panel import read_table
 from ..sources.reports import shared_reports, write_report
@@ -120,3 +120,8 @@ def train_test_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     return tr.join(te, "run_id").join(shape, "run_id", "left").select(
         "run_id", "top_lift_train", "top_lift_test", (F.col("top_lift_test") - F.col("top_lift_train")).alias("lift_diff"),
         "ks_train", "ks_test", (F.col("ks_test") - F.col("ks_train")).alias("ks_diff"), "rank_ordered", "size_ratio")
+
+
+def compare_scoring_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ROC areas of every two runs on the clients both scored, with the standard error of their difference."""
+    return run_comparison.compare_runs(scores(spark, base_dir))
