@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import evaluate, run_comparison
+from ..operators import calibration, evaluate, run_comparison
 from ..session import table_path
 from ..sources.panel import read_table
 from ..sources.reports import shared_reports, write_report
@@ -125,3 +125,12 @@ def train_test_gap(spark: SparkSession, base_dir: str) -> DataFrame:
 def compare_scoring_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """ROC areas of every two runs on the clients both scored, with the standard error of their difference."""
     return run_comparison.compare_runs(scores(spark, base_dir))
+
+
+def recalibrate_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every score as a probability learnt from its run's training outcomes; the fitted curves are stored as a report."""
+    raw = read_table(spark, table_path(base_dir, "model_scores"), SCORE_SCHEMA, "model_scores")
+    rows = raw.dropDuplicates(["run_id", "client_id"]).filter(F.col("score").isNotNull())
+    counts = calibration.score_counts(rows)
+    curves = write_report(calibration.fit_curves(counts), shared_reports(spark), "calibration_curves")
+    return calibration.apply_curves(rows, counts, curves).select("run_id", "client_id", "sample", "score", "calibrated")
