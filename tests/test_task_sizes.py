@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cohortlens.operators import aggregate
+from cohortlens.operators import aggregate, models
 from cohortlens.plans import context
 
 
@@ -14,3 +14,9 @@ def test_statistics_take_more_partitions_for_a_larger_panel(spark, monkeypatch):
         c.raw = spark.range(rows).selectExpr("id div 9 as client_id", "cast(id % 9 as string) as Month", "cast(id as double) as a")
         long = aggregate.entity_aggregates(c.raw, ["a"], [], partitions=c.client_partitions)
         assert long.rdd.getNumPartitions() == partitions
+
+
+def test_fits_start_no_more_tasks_than_cores_unless_these_would_hold_too_much():
+    assert models.fit_partitions(5_000, 3, 12) == 1
+    assert models.fit_partitions(2_000_000, 3, 12) == 12
+    assert models.fit_partitions(2_000_000, 400, 12) == 41
