@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from cohortlens.operators import aggregate, models
 from cohortlens.plans import context
 
@@ -20,3 +22,16 @@ def test_fits_start_no_more_tasks_than_cores_unless_these_would_hold_too_much():
     assert models.fit_partitions(5_000, 3, 12) == 1
     assert models.fit_partitions(2_000_000, 3, 12) == 12
     assert models.fit_partitions(2_000_000, 400, 12) == 41
+
+
+def test_equal_rows_kept_once_give_the_same_search(spark):
+    rows = spark.range(3_000).selectExpr("cast(id % 3 as double) as a", "cast(id % 4 as double) as b", "cast(pmod(hash(id), 3) as int) as fold",
+                                         "cast(pmod(hash(id, 1), 10) < id % 3 + 2 * (id % 4) as double) as Target")
+    vectors = models.TrainingVectors(rows, ["a", "b"], few_values=True)
+    assert vectors.cached[None].count() <= 3 * 4 * 3 * 2
+    vectors.release()
+    one, other = (models.random_search_cv(rows, ["a", "b"], n_iter=1, few_values=few) for few in (False, True))
+    assert other.mean_auc == pytest.approx(one.mean_auc)
+    cells = rows.select("a", "b").distinct()
+    scores = [{(r.a, r.b): r.prob1 for r in models.positive_probability(found.model, cells).collect()} for found in (one, other)]
+    assert scores[1] == pytest.approx(scores[0])
