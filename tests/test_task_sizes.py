@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from cohortlens.operators import aggregate, models
-from cohortlens.plans import context
+from cohortlens.plans import context, panel_jobs
+
+from .conftest import data_dir
 
 
 def test_statistics_take_more_partitions_for_a_larger_panel(spark, monkeypatch):
@@ -35,3 +39,24 @@ def test_equal_rows_kept_once_give_the_same_search(spark):
     cells = rows.select("a", "b").distinct()
     scores = [{(r.a, r.b): r.prob1 for r in models.positive_probability(found.model, cells).collect()} for found in (one, other)]
     assert scores[1] == pytest.approx(scores[0])
+
+
+def executed_joins(df):
+    """Of each exchange right below a join of the plan: its number of partitions."""
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return [int(n) for n in re.findall(r"Exchange hashpartitioning\(client_id#\d+L, (\d+)\)", plan)]
+
+
+def test_panel_rows_meet_the_cohort_in_as_many_partitions_as_the_panel_needs(spark, monkeypatch):
+    monkeypatch.setattr(context, "ROWS_OF_A_TASK", 100)
+    exchanges = executed_joins(panel_jobs.entity_first_last(spark, data_dir("sf0.01")))
+    assert exchanges.count(75) == 2 and len(exchanges) == 3  # rows and cohort once each, and the count of each client's rows
+
+
+def test_a_client_with_very_many_rows_is_left_out_before_rows_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(context, "ROWS_OF_A_CLIENT", 20)
+    c = context.PanelContext(spark, "unused")
+    c.panel_size = 130
+    c.panel = spark.range(130).selectExpr("if(id < 100, 7, if(id < 110, null, id div 9)) as client_id", "'2023-01-01' as Month")
+    left = {r.client_id: r["count"] for r in c.settled_panel.groupBy("client_id").count().collect()}
+    assert 7 not in left and sum(n for client, n in left.items() if client is not None) == 20
