@@ -63,3 +63,12 @@ def test_family_searches_share_vectors_and_cover_their_features(spark):
     assert all(len({r.cv_auc for r in found if r.scope == scope}) == 1 for scope in scopes)
     best = max((r for r in found if r.scope == "operations"), key=lambda r: r.split_count)
     assert best.feature == "Operations_x" and best.cv_auc > 0.95
+
+
+def test_medians_found_for_some_features_at_a_time_are_those_of_all(spark, monkeypatch):
+    rows = [(float(i % 2), float(i), None if i % 5 == 0 else float(i % 7), None, i % 3) for i in range(90)]
+    train = spark.createDataFrame(rows, "Target double, a double, b double, c double, fold int")
+    together = models.TrainingVectors(train, ["a", "b", "c"]).medians
+    monkeypatch.setattr(models, "FEATURES_OF_A_JOB", 1)
+    assert models.TrainingVectors(train, ["a", "b", "c"]).medians == together
+    assert together[None] == [44.0, 3.0, 0.0]
