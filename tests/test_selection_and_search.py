@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from cohortlens.operators import models, selection
-from cohortlens.plans import matrix_jobs
+from cohortlens.plans import matrix_jobs, phases
+
+from .conftest import data_dir
 
 
 def expected(x, a, b):
@@ -72,3 +74,14 @@ def test_medians_found_for_some_features_at_a_time_are_those_of_all(spark, monke
     monkeypatch.setattr(models, "FEATURES_OF_A_JOB", 1)
     assert models.TrainingVectors(train, ["a", "b", "c"]).medians == together
     assert together[None] == [44.0, 3.0, 0.0]
+
+
+def test_the_base_table_of_some_features_has_the_values_of_the_whole_one(spark):
+    wanted = sorted({*phases.SHORTLIST_25, *phases.SHORTLIST_14, *phases.SHORTLIST_3, "SUMATORIA_USOS", "Limit_payment"})
+    part, whole = (phases.abt_table(spark, data_dir("odd"), features) for features in (wanted, None))
+    assert len(part.columns) < len(whole.columns) / 4
+    one, other = ({r[0]: r[1:] for r in table.select("client_id", *wanted).collect()} for table in (part, whole))
+    assert one.keys() == other.keys() and len(one)
+    for client, values in one.items():
+        assert [v is None for v in values] == [v is None for v in other[client]]
+        assert [v for v in values if v is not None] == pytest.approx([v for v in other[client] if v is not None], rel=1e-9, abs=1e-9)
