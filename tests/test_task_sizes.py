@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 
-from cohortlens.operators import aggregate, models
+from cohortlens.operators import aggregate, cohort, models
 from cohortlens.plans import context, panel_jobs
 
 from .conftest import data_dir
@@ -53,6 +54,29 @@ def test_panel_rows_meet_the_cohort_in_as_many_partitions_as_the_panel_needs(spa
     assert exchanges.count(75) == 2 and len(exchanges) == 3  # rows and cohort once each, and the count of each client's rows
 
 
+@pytest.fixture
+def late_broadcasts(spark):
+    """Joins are planned with exchanges, and turned into broadcast joins once a side turns out small."""
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    yield
+    for name in limits:
+        spark.conf.unset(name)
+
+
+def rows_of_fifty_clients(spark):
+    rows = spark.range(900).selectExpr("id div 9 as client_id", "'2023-01-01' as Month", "cast(id as double) as a")
+    windows = cohort.Windows.from_latest(dt.date(2023, 9, 1))
+    return cohort.restrict_to_cohort(rows, rows.filter("client_id < 50"), windows, partitions=20)
+
+
+def test_statistics_keep_their_partitions_when_the_cohort_turns_out_small(spark, late_broadcasts):
+    kept = rows_of_fifty_clients(spark)
+    assert kept.columns == ["client_id", "Month", "a"] and kept.count() == 450
+    assert aggregate.entity_aggregates(kept, ["a"], [], dealt=True).rdd.getNumPartitions() == 20
+
+
 def test_a_client_with_very_many_rows_is_left_out_before_rows_are_dealt_out(spark, monkeypatch):
     monkeypatch.setattr(context, "ROWS_OF_A_CLIENT", 20)
     c = context.PanelContext(spark, "unused")
