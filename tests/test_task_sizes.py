@@ -77,6 +77,12 @@ def test_statistics_keep_their_partitions_when_the_cohort_turns_out_small(spark,
     assert aggregate.entity_aggregates(kept, ["a"], [], dealt=True).rdd.getNumPartitions() == 20
 
 
+def test_widened_statistics_keep_their_partitions_when_the_cohort_turns_out_small(spark, late_broadcasts):
+    long = aggregate.entity_aggregates(rows_of_fifty_clients(spark), ["a"], [], dealt=True)
+    wide = aggregate.entity_feature_table(long, ["a"], [])
+    assert wide.count() == 50 and wide.rdd.getNumPartitions() == 20
+
+
 def test_a_client_with_very_many_rows_is_left_out_before_rows_are_dealt_out(spark, monkeypatch):
     monkeypatch.setattr(context, "ROWS_OF_A_CLIENT", 20)
     c = context.PanelContext(spark, "unused")
